@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 # deleted; outer white space is allowed around it and not captured.
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity))\s*$"
 
+# The same number or infinity, whole text, with no white space allowed (type inference).
+DECIMAL_OR_INFINITY_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+
 
 def amount_text(c: Column) -> Column:
     """The text an amount is read from: every comma deleted."""

@@ -135,19 +135,20 @@ def billing_two_value_pivot(bills: DataFrame, ages: DataFrame) -> DataFrame:
 
 # DuckDB statements stating what the billing queries return, over the raw
 # tables registered as views under their own names.
-def _bills_cte(ranges=AMOUNT_RANGES) -> str:
+def _bills_cte(ranges=AMOUNT_RANGES, source: str = "hospital_bills") -> str:
     (lo1, hi1), (lo2, hi2) = ranges
     return f"""bills AS (
   SELECT b.*, a.AgeRangeLabel, {amount_sql('b.BillAmount')} AS amount
-  FROM hospital_bills b JOIN age_bands a ON b.AgeRangeID IS NOT DISTINCT FROM a.AgeRangeID),
+  FROM {source} b JOIN age_bands a ON b.AgeRangeID IS NOT DISTINCT FROM a.AgeRangeID),
 qualifying AS (
   SELECT *, CASE WHEN amount BETWEEN {lo1} AND {hi1} THEN '1.0-5k'
                  WHEN amount BETWEEN {lo2} AND {hi2} THEN '2.5k-10k' ELSE '3.10k +' END AS Bill_Amt_Cat
   FROM bills WHERE amount >= 1000)"""
 
 
-def _report_sql(key1: str, key2: str, ranges=AMOUNT_RANGES) -> str:
-    return f"""WITH {_bills_cte(ranges)}
+def report_sql(key1: str, key2: str, ranges=AMOUNT_RANGES, source: str = "hospital_bills") -> str:
+    """DuckDB statement of the billing report keyed by (key1, key2) over the bills of ``source``."""
+    return f"""WITH {_bills_cte(ranges, source)}
 SELECT CASE WHEN grouping({key1}) = 1 THEN 'Grand Total' ELSE {key1} END AS {key1},
        CASE WHEN grouping({key2}) = 1 THEN 'Total' ELSE {key2} END AS {key2},
        CAST(count(*) FILTER (WHERE AgeRangeLabel = 'Adult') AS BIGINT) AS Adult,
@@ -160,10 +161,10 @@ GROUP BY ROLLUP ({key1}, {key2})
 ORDER BY grouping({key1}), {key1}, grouping({key2}), {key2}"""
 
 
-BILLING_REPORT_SQL = _report_sql("Province", "Bill_Amt_Cat")
-BILLING_REPORT_CLOSED_BANDS_SQL = _report_sql("Province", "Bill_Amt_Cat", CLOSED_AMOUNT_RANGES)
-BILLING_REPORT_BY_HOSPITAL_SQL = _report_sql("Hospital", "Bill_Amt_Cat")
-BILLS_BY_PROVINCE_HOSPITAL_SQL = _report_sql("Province", "Hospital")
+BILLING_REPORT_SQL = report_sql("Province", "Bill_Amt_Cat")
+BILLING_REPORT_CLOSED_BANDS_SQL = report_sql("Province", "Bill_Amt_Cat", CLOSED_AMOUNT_RANGES)
+BILLING_REPORT_BY_HOSPITAL_SQL = report_sql("Hospital", "Bill_Amt_Cat")
+BILLS_BY_PROVINCE_HOSPITAL_SQL = report_sql("Province", "Hospital")
 
 CLEAN_BILLS_SQL = f"""WITH {_bills_cte()}
 SELECT Province, AgeRangeLabel, PatientID, amount AS BillAmount, Bill_Amt_Cat FROM qualifying"""

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, duck, rows_of
+from support import assert_matches_sql, duck, rows_of
 from rollbook.plans import billing_checks as bc
 from rollbook.plans import rental, rental_checks as rc
 from rollbook.sources.tables import read_table

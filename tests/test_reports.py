@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql
+from support import assert_matches_sql
 from rollbook.plans import billing, rental
 from rollbook.sources.tables import read_table
 
