@@ -199,6 +199,10 @@ def billing_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing_jobs.billing_report_from_files(_files(spark, folder))
 
 
+def rental_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing_jobs.rental_report_from_files(_files(spark, folder))
+
+
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing_jobs.ingest_landing_files(_files(spark, folder))
 

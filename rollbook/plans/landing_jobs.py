@@ -16,12 +16,13 @@ from pyspark.sql import types as T
 
 from rollbook.functions.amounts import DECIMAL_OR_INFINITY_PATTERN
 from rollbook.operators.relational import col, union_by_name
-from rollbook.plans import billing
+from rollbook.plans import billing, rental
 from rollbook.sources import landing
 
 RENTAL_FOLDER = "landing/rentals/"
 BILLING_FOLDER = "landing/billing/"
 AGE_LOOKUP_FILE = "landing/lookups/age_ranges.csv"
+SEGMENT_LOOKUP_FILE = "landing/lookups/segments.csv"
 
 # Normalised header of the rental CSV exports.
 RENTAL_CSV_COLUMNS = ("MARKET_PLACE", "Customer_Site_ID", "Product_Code", "Equipment_Rental_Payment_Month", "Notes")
@@ -82,6 +83,18 @@ def billing_report_from_files(files: DataFrame) -> DataFrame:
     return billing.billing_report(bill_file_records(files), age_lookup_from_file(files))
 
 
+def segment_lookup_from_file(files: DataFrame, path: str = SEGMENT_LOOKUP_FILE) -> DataFrame:
+    """The product segment lookup CSV of the landing folder."""
+    one = files.filter(F.col("path") == path)
+    return landing.scan_csv_files(one, [rental.PRODUCT, rental.SEGMENT]).drop("path", "record")
+
+
+def rental_report_from_files(files: DataFrame) -> DataFrame:
+    """The rental report built from the landing folder's rental CSV exports and segment lookup file."""
+    rentals = scan_rental_csv(files).drop("path", "record")
+    return rental.rental_report(rentals, segment_lookup_from_file(files))
+
+
 def ingest_landing_files(files: DataFrame) -> DataFrame:
     """One row per landing file: reader format or 'rejected', records, header fields, table name."""
     return landing.ingest_report(files)

@@ -209,3 +209,16 @@ def test_header_check_flags_case_collisions(spark):
         ("t", 1): ("Rental_Line", False),
         ("l/a.csv", 1): ("Site_ID", True), ("l/a.csv", 2): ("site_id", True), ("l/a.csv", 3): ("Other", False),
     }
+
+
+def test_parquet_landing_file_is_read(spark):
+    import pyarrow as pa
+
+    buf = io.BytesIO()
+    pq.write_table(pa.table({"a": [1, 2, None], "b": ["x", "y", "z"]}), buf)
+    files = files_frame(spark, {"landing/p.parquet": buf.getvalue()})
+    got = [tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files).collect()]
+    assert got == [("parquet", 3, 2, "p")]
+    tables, refused = landing.load_named_tables(files, register_views=False)
+    assert refused == []
+    assert sorted((tuple(r) for r in tables["p"].collect()), key=str) == sorted([("1", "x"), ("2", "y"), (None, "z")], key=str)
