@@ -117,17 +117,16 @@ def rollup_report(
     (all numeric non-key columns by default).  Keys are never summed; they are
     cast to text so the labels fit.  A row with a missing key 1 has no detail or
     subtotal row but counts in the grand total.  The grand total row always
-    exists (zeros for empty input); with ``by`` it exists for each row of
-    ``seeds`` (one column per ``by`` key).  Order: ``by``, then key 1, its
+    exists (zeros for empty input).  With ``by``, each section present in
+    ``counts`` gets its totals, and ``seeds`` (one column per ``by`` key) can
+    add sections that must appear with zeros.  Order: ``by``, then key 1, its
     subtotal after its rows, and the grand total last; text sorts by code point.
     """
     by = list(by)
     keys = [*by, key1, key2]
     measures = list(measures) if measures is not None else _measures(counts, keys)
     data = counts.select(*[col(k) for k in keys], *[col(m) for m in measures])
-    if by and seeds is None:
-        raise ValueError("a report split by columns needs the seeds of each split")
-    seeded = data.unionByName(_seed_row(data, by, key1, key2, measures, seeds))
+    seeded = data if by and seeds is None else data.unionByName(_seed_row(data, by, key1, key2, measures, seeds))
     rolled = seeded.groupingSets(
         [[*by, key1, key2], [*by, key1], list(by)],
         *[col(k) for k in keys],

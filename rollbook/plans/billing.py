@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import require_columns
-from rollbook.operators.crosstab import crosstab_report, pivot_two_values
+from rollbook.operators.crosstab import ROW_TOTAL, crosstab_report, pivot_two_values, rollup_report
 from rollbook.operators.relational import bucket_column, col, join_tables
 
 PROVINCE = "Province"
@@ -112,16 +112,31 @@ def bills_by_province_hospital(bills: DataFrame, ages: DataFrame) -> DataFrame:
 def billing_report_monthly(bills: DataFrame, ages: DataFrame) -> DataFrame:
     """The billing report for each calendar month of service date, each month on its own bills.
 
-    One pass computes every month: the month is an extra grouping key in front
-    of the roll-up, so totals never cross months.  Every month that has bills
-    gets at least its Grand Total row, zeros when all its bills drop out.
+    One scan, one detail aggregation for every month: the month is an extra
+    grouping key in front of the roll-up, so totals never cross months.  Bills
+    that do not count keep their month but lose their keys, so they form a
+    zero (month, NULL, NULL) group: every month with bills gets at least its
+    Grand Total row, zeros when all its bills drop out.
     """
     require_columns(bills, [PROVINCE, AGE_ID, AMOUNT, BILL_DATE])
     month = F.date_format(col(BILL_DATE), "yyyy-MM").alias(MONTH)
-    dated = bills.select(month, col(PROVINCE), col(AGE_ID), col(AMOUNT))
-    months = dated.select(MONTH).distinct()
-    rows = qualifying_bills(dated, ages)
-    return crosstab_report(rows, PROVINCE, BAND, AGE_LABEL, REPORT_LABELS, by=[MONTH], seeds=months)
+    dated = bills.select(month, col(PROVINCE), col(AGE_ID), amount_column(bills, AMOUNT).alias(AMOUNT))
+    joined = join_tables(dated, age_lookup(ages), AGE_ID, "left", broadcast_right_rows=LOOKUP_BROADCAST_ROWS)
+    label = col(AGE_LABEL)
+    counts_row = (col(AMOUNT) >= BILL_THRESHOLD) & col(PROVINCE).isNotNull() & label.isin(list(REPORT_LABELS))
+    band = bucket_column(col(AMOUNT), AMOUNT_RANGES, AMOUNT_LABELS, AMOUNT_DEFAULT)
+    rows = joined.select(
+        col(MONTH),
+        F.when(counts_row, col(PROVINCE)).alias(PROVINCE),
+        F.when(counts_row, band).alias(BAND),
+        F.when(counts_row, label).alias(AGE_LABEL),
+    )
+    ordered = sorted(REPORT_LABELS)
+    counts = rows.groupBy(col(MONTH), col(PROVINCE), col(BAND)).agg(
+        *[F.count_if(label == F.lit(v)).alias(v) for v in ordered],
+        F.count(label).alias(ROW_TOTAL),
+    )
+    return rollup_report(counts, PROVINCE, BAND, measures=[*ordered, ROW_TOTAL], by=[MONTH])
 
 
 def billing_two_value_pivot(bills: DataFrame, ages: DataFrame) -> DataFrame:
