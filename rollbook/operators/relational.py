@@ -154,24 +154,20 @@ def join_tables(
 ) -> DataFrame:
     """Equi-join on shared column names with bag semantics.
 
-    ``how`` is ``inner``, ``left``, ``right``, ``outer`` (full) or ``cross``.
-    ``on=None`` joins on every column the two sides share.  With ``null_safe``
+    ``how`` is ``inner``, ``left``, ``right`` or ``outer`` (full); a cartesian
+    product is deliberately not offered.  ``on=None`` joins on every column the
+    two sides share.  With ``null_safe``
     (the default) NULL keys match each other; pass ``False`` for SQL rules.
     Each key appears once, in its left-hand position (the right key for a right
     join, the coalesced key for a full join); other shared names get the
     suffixes.  ``broadcast_right_rows`` hints a broadcast of the right side once
     its size is proven to be within that many rows.
     """
-    kinds = {"inner": "inner", "left": "left", "right": "right", "outer": "full", "full": "full", "cross": "cross"}
+    kinds = {"inner": "inner", "left": "left", "right": "right", "outer": "full", "full": "full"}
     if how not in kinds:
-        raise ValueError(f"unknown join type {how!r}")
-    if how == "cross":
-        if on is not None:
-            raise ValueError("a cross join takes no key")
-        keys: list[str] = []
-    else:
-        keys = _join_keys(left, right, on)
-        _check_key_types(left, right, keys)
+        raise ValueError(f"unknown join type {how!r}; expected one of {sorted(kinds)}")
+    keys = _join_keys(left, right, on)
+    _check_key_types(left, right, keys)
 
     lnames = [f"_l{i}" for i in range(len(left.columns))]
     rnames = [f"_r{i}" for i in range(len(right.columns))]
@@ -182,15 +178,12 @@ def join_tables(
     lpos = dict(zip(left.columns, lnames))
     rpos = dict(zip(right.columns, rnames))
 
-    if how == "cross":
-        joined = lside.crossJoin(rside)
-    else:
-        cond = None
-        for k in keys:
-            lc, rc = F.col(lpos[k]), F.col(rpos[k])
-            term = lc.eqNullSafe(rc) if null_safe else lc == rc
-            cond = term if cond is None else cond & term
-        joined = lside.join(rside, cond, kinds[how])
+    cond = None
+    for k in keys:
+        lc, rc = F.col(lpos[k]), F.col(rpos[k])
+        term = lc.eqNullSafe(rc) if null_safe else lc == rc
+        cond = term if cond is None else cond & term
+    joined = lside.join(rside, cond, kinds[how])
 
     out = []
     shared = set(left.columns) & set(right.columns)

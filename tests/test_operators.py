@@ -86,7 +86,6 @@ def test_join_kinds(spark):
     assert sorted(rows(join_tables(left, right, "k", "outer")), key=str) == [
         (1, "l1", None), (2, "l2", "r2"), (3, None, "r3")]
     assert join_tables(left, right, None, "inner").count() == 1
-    assert join_tables(left.select("a"), right.select("b"), None, "cross").count() == 4
     with pytest.raises(ValueError):
         join_tables(left, right, "k", "cross")
 
