@@ -42,6 +42,10 @@ def rental_report(spark: SparkSession, folder: str) -> DataFrame:
     return rental.rental_report(_rentals(spark, folder), _segments(spark, folder))
 
 
+def rental_report_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return rental.rental_report_unique_lines(_rentals(spark, folder), _segments(spark, folder))
+
+
 def rental_report_per_site(spark: SparkSession, folder: str) -> DataFrame:
     return rental.rental_report_per_site(_rentals(spark, folder), _segments(spark, folder))
 
@@ -116,6 +120,10 @@ def billing_report(spark: SparkSession, folder: str) -> DataFrame:
     return billing.billing_report(_bills(spark, folder), _ages(spark, folder))
 
 
+def billing_report_unique_bills(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.billing_report_unique_bills(_bills(spark, folder), _ages(spark, folder))
+
+
 def billing_report_closed_bands(spark: SparkSession, folder: str) -> DataFrame:
     return billing.billing_report_closed_bands(_bills(spark, folder), _ages(spark, folder))
 

@@ -30,6 +30,7 @@ AMOUNT = "BillAmount"
 AGE_LABEL = "AgeRangeLabel"
 BAND = "Bill_Amt_Cat"
 BILL_DATE = "BillDate"
+BILL_ID = "BillID"
 MONTH = "month"
 
 REQUIRED_COLUMNS = (PROVINCE, PATIENT, AGE_ID, HOSPITAL, AMOUNT)
@@ -92,6 +93,11 @@ def billing_report(bills: DataFrame, ages: DataFrame, *, ranges=AMOUNT_RANGES, k
     return crosstab_report(rows, key, BAND, AGE_LABEL, REPORT_LABELS)
 
 
+def billing_report_unique_bills(bills: DataFrame, ages: DataFrame) -> DataFrame:
+    """The billing report counting each bill once, ignoring repeated deliveries of a bill id."""
+    return billing_report(bills.dropDuplicates([BILL_ID]), ages)
+
+
 def billing_report_closed_bands(bills: DataFrame, ages: DataFrame) -> DataFrame:
     """The billing report with gap-free amount bands (5000.50 and 9999.50 land in '2.5k-10k')."""
     return billing_report(bills, ages, ranges=CLOSED_AMOUNT_RANGES)
@@ -177,6 +183,7 @@ ORDER BY grouping({key1}), {key1}, grouping({key2}), {key2}"""
 
 
 BILLING_REPORT_SQL = report_sql("Province", "Bill_Amt_Cat")
+BILLING_REPORT_UNIQUE_BILLS_SQL = report_sql("Province", "Bill_Amt_Cat", source="(SELECT DISTINCT * FROM hospital_bills)")
 BILLING_REPORT_CLOSED_BANDS_SQL = report_sql("Province", "Bill_Amt_Cat", CLOSED_AMOUNT_RANGES)
 BILLING_REPORT_BY_HOSPITAL_SQL = report_sql("Hospital", "Bill_Amt_Cat")
 BILLS_BY_PROVINCE_HOSPITAL_SQL = report_sql("Province", "Hospital")

@@ -43,6 +43,7 @@ SEGMENT_HEADERS = {
     "updated_at": "Updated At",
 }
 
+LINE_ID = "Rental_Line_ID"
 MARKET_PLACE = "MARKET_PLACE"
 SITE = "Customer_Site_ID"
 PRODUCT = "Product_Code"
@@ -124,6 +125,16 @@ def rental_report(rentals: DataFrame, segments: DataFrame) -> DataFrame:
     return crosstab_report(groups, MARKET_PLACE, CATEGORY, SEGMENT, REPORT_SEGMENTS)
 
 
+def rental_report_unique_lines(rentals: DataFrame, segments: DataFrame) -> DataFrame:
+    """The rental report counting each rental line once, ignoring repeated deliveries.
+
+    Repeated rows share their line id and are copies, so keeping one row per
+    line id removes exactly the repeats (one shuffle by line id, no skew from
+    hot sites).  Duplicate lookup rows still multiply, as in the report.
+    """
+    return rental_report(rentals.dropDuplicates([LINE_ID]), segments)
+
+
 def rental_report_per_site(rentals: DataFrame, segments: DataFrame) -> DataFrame:
     """Sites per marketplace and units band, counting a site's units in both segments together.
 
@@ -169,21 +180,32 @@ def marketplace_segment_grid(rentals: DataFrame, segments: DataFrame) -> DataFra
 
 # DuckDB statements stating what the rental queries return, over the raw
 # tables registered as views under their own names.
-RENTALS_CTE = f"""rentals AS (
+def rentals_cte(source: str = "rental_units") -> str:
+    return f"""rentals AS (
   SELECT rental_line_id AS Rental_Line_ID, market_place AS MARKET_PLACE,
          customer_site_id AS Customer_Site_ID, product_code AS Product_Code,
          equipment_rental_payment_month AS raw,
          {amount_sql('equipment_rental_payment_month')} AS amount,
          rental_start AS Rental_Start
-  FROM rental_units)"""
+  FROM {source})"""
+
+
+RENTALS_CTE = rentals_cte()
+
 
-CLEAN_RENTALS_CTE = f"""{RENTALS_CTE},
+def clean_rentals_cte(source: str = "rental_units") -> str:
+    return f"""{rentals_cte(source)},
 clean AS (
   SELECT r.MARKET_PLACE, r.Product_Code, s.segment AS Segment, r.Customer_Site_ID
   FROM rentals r JOIN product_segments s ON r.Product_Code IS NOT DISTINCT FROM s.product_code
   WHERE r.amount >= 25)"""
 
-SITE_SEGMENT_UNITS_CTE = f"""{CLEAN_RENTALS_CTE},
+
+CLEAN_RENTALS_CTE = clean_rentals_cte()
+
+
+def site_segment_units_cte(source: str = "rental_units") -> str:
+    return f"""{clean_rentals_cte(source)},
 groups AS (
   SELECT MARKET_PLACE, Customer_Site_ID, Segment, CAST(count(*) AS BIGINT) AS UnitCount,
          CASE WHEN count(*) BETWEEN 1 AND 2 THEN '1-2' WHEN count(*) BETWEEN 3 AND 5 THEN '3-5'
@@ -192,11 +214,16 @@ groups AS (
   WHERE MARKET_PLACE IS NOT NULL AND Customer_Site_ID IS NOT NULL AND Segment IS NOT NULL
   GROUP BY MARKET_PLACE, Customer_Site_ID, Segment)"""
 
+
+SITE_SEGMENT_UNITS_CTE = site_segment_units_cte()
+
 CLEAN_RENTALS_SQL = f"WITH {CLEAN_RENTALS_CTE} SELECT * FROM clean"
 
 SITE_SEGMENT_UNITS_SQL = f"WITH {SITE_SEGMENT_UNITS_CTE} SELECT * FROM groups"
 
-RENTAL_REPORT_SQL = f"""WITH {SITE_SEGMENT_UNITS_CTE}
+def rental_report_sql(source: str = "rental_units") -> str:
+    """DuckDB statement of the rental report over the rentals of ``source``."""
+    return f"""WITH {site_segment_units_cte(source)}
 SELECT CASE WHEN grouping(MARKET_PLACE) = 1 THEN 'Grand Total' ELSE MARKET_PLACE END AS MARKET_PLACE,
        CASE WHEN grouping(Category) = 1 THEN 'Total' ELSE Category END AS Category,
        CAST(count(*) FILTER (WHERE Segment = 'Seg 1-3') AS BIGINT) AS "Seg 1-3",
@@ -206,6 +233,10 @@ FROM groups WHERE Segment IN ('Seg 1-3', 'Seg 4-6')
 GROUP BY ROLLUP (MARKET_PLACE, Category)
 ORDER BY grouping(MARKET_PLACE), MARKET_PLACE, grouping(Category), Category"""
 
+
+RENTAL_REPORT_SQL = rental_report_sql()
+RENTAL_REPORT_UNIQUE_LINES_SQL = rental_report_sql("(SELECT DISTINCT * FROM rental_units)")
+
 RENTAL_REPORT_PER_SITE_SQL = f"""WITH {CLEAN_RENTALS_CTE},
 sites AS (
   SELECT MARKET_PLACE,

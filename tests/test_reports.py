@@ -21,6 +21,7 @@ RENTAL_CASES = [
     (rental.rental_report, rental.RENTAL_REPORT_SQL, True),
     (rental.rental_report_per_site, rental.RENTAL_REPORT_PER_SITE_SQL, True),
     (rental.units_by_segment_product, rental.UNITS_BY_SEGMENT_PRODUCT_SQL, True),
+    (rental.rental_report_unique_lines, rental.RENTAL_REPORT_UNIQUE_LINES_SQL, True),
     (rental.marketplace_segment_grid, rental.MARKETPLACE_SEGMENT_GRID_SQL, False),
     (lambda r, s: rental.clean_rentals(r, s), rental.CLEAN_RENTALS_SQL, False),
     (lambda r, s: rental.site_segment_units(rental.clean_rentals(r, s)), rental.SITE_SEGMENT_UNITS_SQL, False),
@@ -29,6 +30,7 @@ RENTAL_CASES = [
 BILLING_CASES = [
     (billing.billing_report, billing.BILLING_REPORT_SQL, True),
     (billing.billing_report_closed_bands, billing.BILLING_REPORT_CLOSED_BANDS_SQL, True),
+    (billing.billing_report_unique_bills, billing.BILLING_REPORT_UNIQUE_BILLS_SQL, True),
     (billing.billing_report_by_hospital, billing.BILLING_REPORT_BY_HOSPITAL_SQL, True),
     (billing.bills_by_province_hospital, billing.BILLS_BY_PROVINCE_HOSPITAL_SQL, True),
     (billing.billing_report_monthly, billing.BILLING_REPORT_MONTHLY_SQL, True),
