@@ -110,12 +110,29 @@ def bucket_ranges(
     return df.select(*kept, label.alias(new_column))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+# Tables whose estimated size exceeds this are never counted for a broadcast.
+BROADCAST_ESTIMATE_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a DataFrame (from file sizes and statistics), if available."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size if isinstance(size, int) else str(size))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, max_estimate_bytes: int = BROADCAST_ESTIMATE_BYTES) -> DataFrame:
     """Hint a broadcast only after proving the table holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is; a larger table is left to a shuffle join.
+    A table the optimizer already estimates above ``max_estimate_bytes`` is left
+    to a shuffle join without running anything.  Otherwise the proof reads at
+    most ``max_rows + 1`` rows, so it stays cheap whatever the estimate says.
     """
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate > max_estimate_bytes:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

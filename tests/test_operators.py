@@ -213,3 +213,16 @@ def test_union_by_name_fills_missing(spark):
     a = spark.createDataFrame([(1, "x")], "k bigint, v string")
     b = spark.createDataFrame([("y",)], "v string")
     assert rows(union_by_name(a, b)) == [(1, "x"), (None, "y")]
+
+
+def test_broadcast_only_with_proven_size(spark):
+    from rollbook.operators.relational import broadcast_if_small, estimated_bytes
+
+    small = spark.range(10)
+    assert estimated_bytes(small) is not None
+    hinted = broadcast_if_small(small, 100)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    too_many = broadcast_if_small(small, 5)
+    assert "broadcast" not in too_many._jdf.queryExecution().analyzed().toString().lower()
+    not_counted = broadcast_if_small(small, 100, max_estimate_bytes=1)
+    assert "broadcast" not in not_counted._jdf.queryExecution().analyzed().toString().lower()
