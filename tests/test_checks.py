@@ -109,3 +109,18 @@ def test_quantiles_within_one_percent_rank(spark, sf_dir):
             exact_rank = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n), (province, p, value)
+
+
+def test_first_last_ties_and_extreme_ids(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(2030, 1, 1)
+    rows = [
+        (-9223372036854775808, "s", "10", t1), (9223372036854775807, "s", "20", t1),
+        (5, "s", "30", t2), (7, "s", "40", t2), (8, "s", "x", t2), (9, "s", "50", None),
+        (1, "u", None, t1),
+    ]
+    # Rows made up for the test: tied starts, extreme ids, unreadable amounts.
+    df = spark.createDataFrame(rows, "Rental_Line_ID bigint, Customer_Site_ID string, Equipment_Rental_Payment_Month string, Rental_Start timestamp_ntz")
+    got = {r[0]: tuple(r)[1:] for r in rc.first_last_rental_by_site(df).collect()}
+    assert got == {"s": (t1, 10.0, t2, 40.0), "u": (None, None, None, None)}
