@@ -110,30 +110,55 @@ def bucket_ranges(
     return df.select(*kept, label.alias(new_column))
 
 
-# Tables whose estimated size exceeds this are never counted for a broadcast.
+# Largest side broadcast to every executor, in bytes of its projected columns.
+BROADCAST_MAX_BYTES = 64 << 20
+# Tables whose estimated size exceeds this are not even measured for a broadcast.
 BROADCAST_ESTIMATE_BYTES = 1 << 30
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame (from file sizes and statistics), if available."""
+    """Catalyst's size estimate of a DataFrame (from file sizes and statistics), if known.
+
+    Sources without statistics report a huge default; that counts as unknown.
+    """
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size if isinstance(size, int) else str(size))
+        size = int(size if isinstance(size, int) else str(size))
     except Exception:
         return None
+    return None if size >= 1 << 62 else size
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int, max_estimate_bytes: int = BROADCAST_ESTIMATE_BYTES) -> DataFrame:
-    """Hint a broadcast only after proving the table holds at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes a row of ``df`` takes: value lengths of text and binary columns, 8 per other column."""
+    total = F.lit(0)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            total = total + F.coalesce(F.octet_length(col(f.name)), F.lit(0))
+        else:
+            total = total + F.lit(8)
+    return total
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+    max_estimate_bytes: int = BROADCAST_ESTIMATE_BYTES,
+) -> DataFrame:
+    """Hint a broadcast only after proving the table is within ``max_rows`` rows and ``max_bytes``.
 
     A table the optimizer already estimates above ``max_estimate_bytes`` is left
-    to a shuffle join without running anything.  Otherwise the proof reads at
-    most ``max_rows + 1`` rows, so it stays cheap whatever the estimate says.
+    to a shuffle join without running anything.  Otherwise one aggregate over
+    at most ``max_rows + 1`` rows measures the row count and the bytes of the
+    columns that would be broadcast, so the proof stays cheap however large the
+    table is; a table over either bound is left to a shuffle join.
     """
     estimate = estimated_bytes(df)
     if estimate is not None and estimate > max_estimate_bytes:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    measured = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

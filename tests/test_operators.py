@@ -226,3 +226,12 @@ def test_broadcast_only_with_proven_size(spark):
     assert "broadcast" not in too_many._jdf.queryExecution().analyzed().toString().lower()
     not_counted = broadcast_if_small(small, 100, max_estimate_bytes=1)
     assert "broadcast" not in not_counted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_refused_when_rows_are_too_wide(spark):
+    from rollbook.operators.relational import broadcast_if_small
+
+    wide = spark.createDataFrame([("k", "x" * 1000)] * 5, "k string, v string")
+    assert "broadcast" in broadcast_if_small(wide, 100)._jdf.queryExecution().analyzed().toString().lower()
+    refused = broadcast_if_small(wide, 100, max_bytes=1000)
+    assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
