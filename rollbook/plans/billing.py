@@ -7,8 +7,8 @@ label (equal age range id, missing matching missing), keep bills of at least
 with a subtotal per province and a grand total.  Bills are counted, not
 patients.
 
-The amount bands keep the gaps of the original rule: a bill of 5000.50 or
-9999.50 matches no closed range and falls into the default top band.
+The amount bands are closed ranges with gaps between them: a bill of 5000.50
+or 9999.50 matches no range and falls into the default top band.
 ``CLOSED_AMOUNT_RANGES`` gives bands without gaps.
 """
 
