@@ -1,0 +1 @@
+"""Writers: versioned report snapshots and per-group workbook export."""

@@ -1,0 +1 @@
+"""Readers: named Parquet tables, files by suffix, and landing folders of raw files."""

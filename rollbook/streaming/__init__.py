@@ -1,0 +1 @@
+"""Structured Streaming versions of the ingest and report jobs."""
