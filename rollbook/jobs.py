@@ -46,6 +46,14 @@ def rental_report_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rental.rental_report_unique_lines(_rentals(spark, folder), _segments(spark, folder))
 
 
+def rental_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return rental.rental_report_monthly(_rentals(spark, folder), _segments(spark, folder))
+
+
+def rental_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return rental.rental_arrival_lag(_rentals(spark, folder))
+
+
 def rental_report_per_site(spark: SparkSession, folder: str) -> DataFrame:
     return rental.rental_report_per_site(_rentals(spark, folder), _segments(spark, folder))
 

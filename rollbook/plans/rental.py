@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import normalize_columns, require_columns
-from rollbook.operators.crosstab import count_rollup_report, crosstab_report
+from rollbook.operators.crosstab import ROW_TOTAL, count_rollup_report, crosstab_report, rollup_report
 from rollbook.operators.relational import bucket_column, col, join_tables
 
 # Export headers behind the lower-case rental table columns; normalising them
@@ -50,6 +50,9 @@ PRODUCT = "Product_Code"
 PAYMENT = "Equipment_Rental_Payment_Month"
 SEGMENT = "Segment"
 CATEGORY = "Category"
+START = "Rental_Start"
+LOADED = "Loaded_At"
+MONTH = "month"
 
 # Business rules of the rental report.
 RENTAL_THRESHOLD = 25
@@ -135,6 +138,74 @@ def rental_report_unique_lines(rentals: DataFrame, segments: DataFrame) -> DataF
     return rental_report(rentals.dropDuplicates([LINE_ID]), segments)
 
 
+def rental_report_monthly(rentals: DataFrame, segments: DataFrame) -> DataFrame:
+    """The rental report for each calendar month of rental start, each month on its own rentals.
+
+    One scan and one per-site aggregation for every month: rentals that do not
+    count keep their month but lose their keys, so they form a zero
+    (month, NULL, ...) group, and every month with rentals gets at least its
+    Grand Total row.  Rentals without a start have no month and are left out.
+    """
+    require_columns(rentals, [MARKET_PLACE, SITE, PRODUCT, PAYMENT, START])
+    dated = rentals.filter(col(START).isNotNull()).select(
+        F.date_format(col(START), "yyyy-MM").alias(MONTH),
+        col(MARKET_PLACE),
+        col(SITE),
+        col(PRODUCT),
+        amount_column(rentals, PAYMENT).alias("_amount"),
+    )
+    joined = join_tables(dated, segment_lookup(segments), PRODUCT, "left", broadcast_right_rows=LOOKUP_BROADCAST_ROWS)
+    counts_row = (
+        (F.col("_amount") >= RENTAL_THRESHOLD)
+        & col(MARKET_PLACE).isNotNull()
+        & col(SITE).isNotNull()
+        & col(SEGMENT).isin(list(REPORT_SEGMENTS))
+    )
+    keyed = joined.select(
+        col(MONTH),
+        *[F.when(counts_row, col(c)).alias(c) for c in (MARKET_PLACE, SITE, SEGMENT)],
+        counts_row.alias("_counts"),
+    )
+    groups = keyed.groupBy(col(MONTH), col(MARKET_PLACE), col(SITE), col(SEGMENT)).agg(
+        F.count_if(F.col("_counts")).alias("_units")
+    )
+    banded = groups.select(
+        col(MONTH),
+        col(MARKET_PLACE),
+        F.when(col(MARKET_PLACE).isNotNull(), unit_band(F.col("_units"))).alias(CATEGORY),
+        col(SEGMENT),
+    )
+    ordered = sorted(REPORT_SEGMENTS)
+    counts = banded.groupBy(col(MONTH), col(MARKET_PLACE), col(CATEGORY)).agg(
+        *[F.count_if(col(SEGMENT) == F.lit(v)).alias(v) for v in ordered],
+        F.count(col(SEGMENT)).alias(ROW_TOTAL),
+    )
+    return rollup_report(counts, MARKET_PLACE, CATEGORY, measures=[*ordered, ROW_TOTAL], by=[MONTH])
+
+
+def arrival_lag_band(start, loaded) -> F.Column:
+    """Days from rental start to arrival, by calendar date: 'no start', 'before start', '0-1 days', '2-29 days', '30+ days'."""
+    days = F.datediff(F.to_date(loaded), F.to_date(start))
+    return (
+        F.when(start.isNull(), F.lit("no start"))
+        .when(days < 0, F.lit("before start"))
+        .when(days <= 1, F.lit("0-1 days"))
+        .when(days <= 29, F.lit("2-29 days"))
+        .otherwise(F.lit("30+ days"))
+    )
+
+
+def rental_arrival_lag(rentals: DataFrame) -> DataFrame:
+    """Rental rows per marketplace by how long after their start they arrived, with totals.
+
+    Shows how late rows reach the landing zone, which is what a streaming
+    lateness allowance has to cover.  Columns: MARKET_PLACE, lag, rentals.
+    """
+    require_columns(rentals, [MARKET_PLACE, START, LOADED])
+    rows = rentals.select(col(MARKET_PLACE), arrival_lag_band(col(START), col(LOADED)).alias("lag"))
+    return count_rollup_report(rows, MARKET_PLACE, "lag", "rentals")
+
+
 def rental_report_per_site(rentals: DataFrame, segments: DataFrame) -> DataFrame:
     """Sites per marketplace and units band, counting a site's units in both segments together.
 
@@ -267,3 +338,41 @@ units AS (SELECT MARKET_PLACE, Segment, count(*) AS n FROM clean GROUP BY ALL)
 SELECT m.MARKET_PLACE, s.Segment, CAST(coalesce(u.n, 0) AS BIGINT) AS units
 FROM markets m CROSS JOIN segs s
 LEFT JOIN units u ON u.MARKET_PLACE = m.MARKET_PLACE AND u.Segment = s.Segment"""
+
+RENTAL_REPORT_MONTHLY_SQL = f"""WITH {rentals_cte()},
+months AS (SELECT DISTINCT strftime(Rental_Start, '%Y-%m') AS month FROM rentals WHERE Rental_Start IS NOT NULL),
+clean AS (
+  SELECT strftime(r.Rental_Start, '%Y-%m') AS month, r.MARKET_PLACE, r.Customer_Site_ID, s.segment AS Segment
+  FROM rentals r JOIN product_segments s ON r.Product_Code IS NOT DISTINCT FROM s.product_code
+  WHERE r.amount >= 25 AND r.Rental_Start IS NOT NULL AND r.MARKET_PLACE IS NOT NULL
+    AND r.Customer_Site_ID IS NOT NULL AND s.segment IN ('Seg 1-3', 'Seg 4-6')),
+groups AS (
+  SELECT month, MARKET_PLACE, Segment,
+         CASE WHEN count(*) BETWEEN 1 AND 2 THEN '1-2' WHEN count(*) BETWEEN 3 AND 5 THEN '3-5'
+              ELSE '6 or more' END AS Category
+  FROM clean GROUP BY month, MARKET_PLACE, Customer_Site_ID, Segment
+  UNION ALL SELECT month, NULL, NULL, NULL FROM months),
+rolled AS (
+  SELECT month, MARKET_PLACE, Category, grouping(MARKET_PLACE) AS g1, grouping(Category) AS g2,
+         count(*) FILTER (WHERE Segment = 'Seg 1-3') AS s1, count(*) FILTER (WHERE Segment = 'Seg 4-6') AS s2,
+         count(Segment) AS n
+  FROM groups GROUP BY GROUPING SETS ((month, MARKET_PLACE, Category), (month, MARKET_PLACE), (month)))
+SELECT month, CASE WHEN g1 = 1 THEN 'Grand Total' ELSE MARKET_PLACE END AS MARKET_PLACE,
+       CASE WHEN g2 = 1 THEN 'Total' ELSE Category END AS Category,
+       CAST(s1 AS BIGINT) AS "Seg 1-3", CAST(s2 AS BIGINT) AS "Seg 4-6", CAST(n AS BIGINT) AS Grand_Total
+FROM rolled WHERE g1 = 1 OR (MARKET_PLACE IS NOT NULL AND (g2 = 1 OR Category IS NOT NULL))
+ORDER BY month, g1, MARKET_PLACE, g2, Category"""
+
+RENTAL_ARRIVAL_LAG_SQL = """WITH r AS (
+  SELECT market_place AS MARKET_PLACE,
+         CASE WHEN rental_start IS NULL THEN 'no start'
+              WHEN date_diff('day', CAST(rental_start AS DATE), CAST(loaded_at AS DATE)) < 0 THEN 'before start'
+              WHEN date_diff('day', CAST(rental_start AS DATE), CAST(loaded_at AS DATE)) <= 1 THEN '0-1 days'
+              WHEN date_diff('day', CAST(rental_start AS DATE), CAST(loaded_at AS DATE)) <= 29 THEN '2-29 days'
+              ELSE '30+ days' END AS lag
+  FROM rental_units WHERE market_place IS NOT NULL)
+SELECT CASE WHEN grouping(MARKET_PLACE) = 1 THEN 'Grand Total' ELSE MARKET_PLACE END AS MARKET_PLACE,
+       CASE WHEN grouping(lag) = 1 THEN 'Total' ELSE lag END AS lag,
+       CAST(count(*) AS BIGINT) AS rentals
+FROM r GROUP BY ROLLUP (MARKET_PLACE, lag)
+ORDER BY grouping(MARKET_PLACE), MARKET_PLACE, grouping(lag), lag"""

@@ -22,6 +22,8 @@ RENTAL_CASES = [
     (rental.rental_report_per_site, rental.RENTAL_REPORT_PER_SITE_SQL, True),
     (rental.units_by_segment_product, rental.UNITS_BY_SEGMENT_PRODUCT_SQL, True),
     (rental.rental_report_unique_lines, rental.RENTAL_REPORT_UNIQUE_LINES_SQL, True),
+    (rental.rental_report_monthly, rental.RENTAL_REPORT_MONTHLY_SQL, True),
+    (lambda r, s: rental.rental_arrival_lag(r), rental.RENTAL_ARRIVAL_LAG_SQL, True),
     (rental.marketplace_segment_grid, rental.MARKETPLACE_SEGMENT_GRID_SQL, False),
     (lambda r, s: rental.clean_rentals(r, s), rental.CLEAN_RENTALS_SQL, False),
     (lambda r, s: rental.site_segment_units(rental.clean_rentals(r, s)), rental.SITE_SEGMENT_UNITS_SQL, False),
