@@ -222,3 +222,28 @@ def test_parquet_landing_file_is_read(spark):
     tables, refused = landing.load_named_tables(files, register_views=False)
     assert refused == []
     assert sorted((tuple(r) for r in tables["p"].collect()), key=str) == sorted([("1", "x"), ("2", "y"), (None, "z")], key=str)
+
+
+def test_header_check_matches_plain_python_on_real_inputs(spark, sf_dir):
+    tables = ["rental_units", "hospital_bills", "product_segments", "age_bands", "landing_files"]
+    expected = []
+    for t in tables:
+        for i, name in enumerate(pq.read_schema(f"{sf_dir}/{t}.parquet").names, start=1):
+            expected.append((t, i, name))
+    for f in pq.read_table(f"{sf_dir}/landing_files.parquet").to_pylist():
+        low = f["path"].lower()
+        if low.endswith(".csv"):
+            header = next(csv.reader(io.StringIO(f["content"].decode("utf-8-sig"), newline="")))
+        elif low.endswith(".xlsx"):
+            header = first_sheet_table(f["content"])[0]
+        else:
+            continue
+        expected += [(f["path"], i, name) for i, name in enumerate(header, start=1)]
+    rows = []
+    for source, pos, raw in expected:
+        name = raw.replace(" ", "_").replace("/", "_")
+        same = [r for s, _, r in expected if s == source and r.replace(" ", "_").replace("/", "_").lower() == name.lower()]
+        rows.append((source, pos, raw, name, len(same) > 1))
+    files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
+    got = landing_jobs.header_normalization_check({t: spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in tables}, files)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
