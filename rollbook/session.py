@@ -8,14 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
-# coalesces or splits shuffle partitions at run time from real sizes, and
-# session time is UTC so timestamps and version names do not depend on hosts.
+# coalesces or splits shuffle partitions at run time from real sizes; session
+# time is UTC so timestamps and version names do not depend on hosts; Arrow
+# batches handed to Python are capped in bytes because a row can be a whole file.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
