@@ -2,7 +2,6 @@
 
 from rollbook.functions.amounts import (
     amount_column,
-    amount_status,
     amount_text,
     nan_to_null,
     parse_amount,
@@ -22,7 +21,6 @@ __all__ = [
     "NULL_TOKENS",
     "NameCollisionError",
     "amount_column",
-    "amount_status",
     "amount_text",
     "name_collisions",
     "nan_to_null",

@@ -64,15 +64,6 @@ def amount_column(df: DataFrame, column: str) -> Column:
     return parse_amount(c)
 
 
-def amount_status(c: Column) -> Column:
-    """Classify raw amount text: ``'null_text'``, ``'unparseable'`` or ``'parsed'``."""
-    return (
-        F.when(c.isNull(), F.lit("null_text"))
-        .when(parse_amount(c).isNull(), F.lit("unparseable"))
-        .otherwise(F.lit("parsed"))
-    )
-
-
 def quote(name: str) -> str:
     """Backtick-quote a column name so dots and spaces are taken literally."""
     return "`" + name.replace("`", "``") + "`"

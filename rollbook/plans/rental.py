@@ -75,11 +75,6 @@ def standard_segments(product_segments: DataFrame) -> DataFrame:
     return normalize_columns(product_segments, SEGMENT_HEADERS)
 
 
-def with_amount(rentals: DataFrame, name: str = "amount") -> DataFrame:
-    """Append the monthly amount read under the lenient rule (NULL when unreadable)."""
-    return rentals.withColumn(name, amount_column(rentals, PAYMENT))
-
-
 def segment_lookup(segments: DataFrame) -> DataFrame:
     """The two lookup columns the reports join on."""
     require_columns(segments, [PRODUCT, SEGMENT])

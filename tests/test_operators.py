@@ -235,3 +235,15 @@ def test_broadcast_refused_when_rows_are_too_wide(spark):
     assert "broadcast" in broadcast_if_small(wide, 100)._jdf.queryExecution().analyzed().toString().lower()
     refused = broadcast_if_small(wide, 100, max_bytes=1000)
     assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_grouped_pandas_udf_as_custom_aggregate(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    df = spark.createDataFrame([("g", 1.0), ("g", 4.0), ("h", 2.0), (None, 9.0)], "g string, v double")
+    assert sorted(rows(group_aggregate(df, ["g"], "s", "v", spread))) == [("g", 3.0), ("h", 0.0)]
