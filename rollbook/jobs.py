@@ -1,8 +1,10 @@
 """Every query as a function of (spark, folder): it reads the named Parquet tables
 stored in ``folder`` and returns the result DataFrame, lazily where possible.
 
-Jobs that publish or export write into a fresh folder under the session's
-``spark.checkpoint.dir`` (shared storage on a cluster).
+The report jobs publish into their report's own output root (see
+:func:`rollbook.session.report_root`), so each run adds a version; the other
+jobs that write use a fresh folder under the session's ``spark.checkpoint.dir``
+(shared storage on a cluster).
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans import billing, billing_checks, landing_jobs, publishing, rental, rental_checks
 from rollbook.plans.quality import amount_quality_profile as _amount_quality_profile
-from rollbook.session import fresh_folder
+from rollbook.session import fresh_folder, report_root
 from rollbook.sources.tables import read_table
 
 OWN_TABLES = ("rental_units", "hospital_bills", "product_segments", "age_bands", "landing_files")
@@ -234,13 +236,14 @@ def header_normalization_check(spark: SparkSession, folder: str) -> DataFrame:
 
 # Publishing
 def billing_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.billing_job(spark, _bills(spark, folder), _ages(spark, folder), fresh_folder(spark, "billing-report"))
+    root = report_root(spark, "billing_report")
+    return publishing.billing_job(spark, _bills(spark, folder), _ages(spark, folder), root)
 
 
 def rental_job(spark: SparkSession, folder: str) -> DataFrame:
     rentals = read_table(spark, folder, "rental_units")
     segments = read_table(spark, folder, "product_segments")
-    return publishing.rental_job(spark, rentals, segments, fresh_folder(spark, "rental-report"))
+    return publishing.rental_job(spark, rentals, segments, report_root(spark, "rental_report"))
 
 
 def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def report_root(spark: SparkSession, report: str) -> str:
+    """The stable output root of one report, where its versions and latest snapshot live.
+
+    ``rollbook.reports.root`` in the session conf names the parent folder;
+    without it, reports live under the checkpoint root.
+    """
+    parent = spark.conf.get("rollbook.reports.root", None) or f"{checkpoint_root(spark)}/reports"
+    return f"{parent.rstrip('/')}/{report}"

@@ -73,3 +73,20 @@ def test_export_workbooks_sum_to_report(spark, sf_dir):
     assert {r["MARKET_PLACE"] for r in got} == markets
     for r in got:
         assert r["rows"] == sum(1 for x in report if x["MARKET_PLACE"] == r["MARKET_PLACE"])
+
+
+def test_report_jobs_accumulate_versions_in_their_own_root(spark, sf_dir):
+    from rollbook import jobs
+    from rollbook.session import report_root
+
+    parent = fresh_folder(spark, "t-reports")
+    spark.conf.set("rollbook.reports.root", parent)
+    try:
+        first = [tuple(r) for r in jobs.billing_job(spark, sf_dir).collect()]
+        second = [tuple(r) for r in jobs.billing_job(spark, sf_dir).collect()]
+        root = report_root(spark, "billing_report")
+        assert root.startswith(parent)
+        assert len(sink.list_versions(spark, root)) == 2
+        assert first == second
+    finally:
+        spark.conf.unset("rollbook.reports.root")
