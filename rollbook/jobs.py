@@ -154,6 +154,10 @@ def billing_two_value_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return billing.billing_two_value_pivot(_bills(spark, folder), _ages(spark, folder))
 
 
+def bill_submission_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.bill_submission_lag(_bills(spark, folder))
+
+
 def clean_bills(spark: SparkSession, folder: str) -> DataFrame:
     return billing.clean_bills(_bills(spark, folder), _ages(spark, folder))
 

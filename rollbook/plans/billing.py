@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import require_columns
-from rollbook.operators.crosstab import ROW_TOTAL, crosstab_report, pivot_two_values, rollup_report
+from rollbook.operators.crosstab import ROW_TOTAL, count_rollup_report, crosstab_report, pivot_two_values, rollup_report
 from rollbook.operators.relational import bucket_column, col, join_tables
 
 PROVINCE = "Province"
@@ -31,6 +31,7 @@ AGE_LABEL = "AgeRangeLabel"
 BAND = "Bill_Amt_Cat"
 BILL_DATE = "BillDate"
 BILL_ID = "BillID"
+SUBMITTED = "SubmittedAt"
 MONTH = "month"
 
 REQUIRED_COLUMNS = (PROVINCE, PATIENT, AGE_ID, HOSPITAL, AMOUNT)
@@ -145,6 +146,29 @@ def billing_report_monthly(bills: DataFrame, ages: DataFrame) -> DataFrame:
     return rollup_report(counts, PROVINCE, BAND, measures=[*ordered, ROW_TOTAL], by=[MONTH])
 
 
+def submission_lag_band(service, submitted) -> F.Column:
+    """Days from service date to submission, by calendar date: 'before service', '0-1 days', '2-59 days', '60+ days' ('unknown' without dates)."""
+    days = F.datediff(F.to_date(submitted), F.to_date(service))
+    return (
+        F.when(service.isNull() | submitted.isNull(), F.lit("unknown"))
+        .when(days < 0, F.lit("before service"))
+        .when(days <= 1, F.lit("0-1 days"))
+        .when(days <= 59, F.lit("2-59 days"))
+        .otherwise(F.lit("60+ days"))
+    )
+
+
+def bill_submission_lag(bills: DataFrame) -> DataFrame:
+    """Bills per province by how long after the service date they were submitted, with totals.
+
+    Late bills still count in every billing report; this shows how late they
+    come, which a streaming report has to accept.  Columns: Province, lag, bills.
+    """
+    require_columns(bills, [PROVINCE, BILL_DATE, SUBMITTED])
+    rows = bills.select(col(PROVINCE), submission_lag_band(col(BILL_DATE), col(SUBMITTED)).alias("lag"))
+    return count_rollup_report(rows, PROVINCE, "lag", "bills")
+
+
 def billing_two_value_pivot(bills: DataFrame, ages: DataFrame) -> DataFrame:
     """Child and Adult bills per (province, band), missing provinces as their own group.
 
@@ -219,3 +243,17 @@ SELECT month, CASE WHEN g1 = 1 THEN 'Grand Total' ELSE Province END AS Province,
        CAST(Elderly AS BIGINT) AS Elderly, CAST(Grand_Total AS BIGINT) AS Grand_Total
 FROM rolled WHERE g1 = 1 OR (Province IS NOT NULL AND (g2 = 1 OR Bill_Amt_Cat IS NOT NULL))
 ORDER BY month, g1, Province, g2, Bill_Amt_Cat"""
+
+BILL_SUBMISSION_LAG_SQL = """WITH b AS (
+  SELECT Province,
+         CASE WHEN BillDate IS NULL OR SubmittedAt IS NULL THEN 'unknown'
+              WHEN date_diff('day', CAST(BillDate AS DATE), CAST(SubmittedAt AS DATE)) < 0 THEN 'before service'
+              WHEN date_diff('day', CAST(BillDate AS DATE), CAST(SubmittedAt AS DATE)) <= 1 THEN '0-1 days'
+              WHEN date_diff('day', CAST(BillDate AS DATE), CAST(SubmittedAt AS DATE)) <= 59 THEN '2-59 days'
+              ELSE '60+ days' END AS lag
+  FROM hospital_bills WHERE Province IS NOT NULL)
+SELECT CASE WHEN grouping(Province) = 1 THEN 'Grand Total' ELSE Province END AS Province,
+       CASE WHEN grouping(lag) = 1 THEN 'Total' ELSE lag END AS lag,
+       CAST(count(*) AS BIGINT) AS bills
+FROM b GROUP BY ROLLUP (Province, lag)
+ORDER BY grouping(Province), Province, grouping(lag), lag"""

@@ -38,6 +38,7 @@ BILLING_CASES = [
     (billing.billing_report_monthly, billing.BILLING_REPORT_MONTHLY_SQL, True),
     (billing.billing_two_value_pivot, billing.BILLING_TWO_VALUE_PIVOT_SQL, False),
     (billing.clean_bills, billing.CLEAN_BILLS_SQL, False),
+    (lambda b, a: billing.bill_submission_lag(b), billing.BILL_SUBMISSION_LAG_SQL, True),
 ]
 
 
