@@ -116,11 +116,15 @@ def test_suffix_rule_and_ingest_report(spark):
         "landing/e.txt": b"hello",
         "landing/noext": b"",
         "landing/f.xlsx": write_workbook(["h1", "h2"], [["v", 1], [None, None], [2.5, "w"]]),
+        "landing/broken.xlsx": b"not a zip",
+        "landing/latin1.csv": "a\ncaf\xe9\n".encode("latin-1"),
     })
     got = {r["path"]: tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files).collect()}
     assert got["landing/a.csv"] == ("csv", 2, 2, "a")
     assert got["landing/b.CSV"] == ("csv", 1, 1, "b")
     assert got["landing/f.xlsx"] == ("xlsx", 2, 2, "f")
+    assert got["landing/broken.xlsx"] == ("xlsx", None, None, "broken")
+    assert got["landing/latin1.csv"] == ("csv", None, None, "latin1")
     for p in ["landing/c.csv.gz", "landing/d.xls", "landing/e.txt", "landing/noext"]:
         assert got[p] == ("rejected", None, None, None)
     with pytest.raises(landing.RejectedFileError, match="c.csv.gz"):
