@@ -18,6 +18,7 @@ from rollbook.functions.amounts import DECIMAL_OR_INFINITY_PATTERN
 from rollbook.operators.relational import col, union_by_name
 from rollbook.plans import billing, rental
 from rollbook.sources import landing
+from rollbook.sources.files import BOOLEAN_WORDS, INTEGER_PATTERN
 
 RENTAL_FOLDER = "landing/rentals/"
 BILLING_FOLDER = "landing/billing/"
@@ -29,8 +30,6 @@ RENTAL_CSV_COLUMNS = ("MARKET_PLACE", "Customer_Site_ID", "Product_Code", "Equip
 # Header of the billing workbooks and billing CSV exports.
 BILL_FILE_COLUMNS = ("Province", "PatientID", "AgeRangeID", "Hospital", "BillAmount")
 
-BOOLEAN_WORDS = ("True", "False", "TRUE", "FALSE", "true", "false")
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def _with_integer_age(df: DataFrame) -> DataFrame:
