@@ -251,3 +251,32 @@ def test_header_check_matches_plain_python_on_real_inputs(spark, sf_dir):
     files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
     got = landing_jobs.header_normalization_check({t: spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in tables}, files)
     assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
+def test_billing_csv_scan_matches_plain_python_on_real_files(spark, sf_dir):
+    expected = []
+    for f in pq.read_table(f"{sf_dir}/landing_files.parquet").to_pylist():
+        if f["path"].startswith("landing/billing/") and f["path"].lower().endswith(".csv"):
+            reader = csv.reader(io.StringIO(f["content"].decode("utf-8"), newline=""))
+            next(reader)
+            for n, rec in enumerate((r for r in reader if r), start=1):
+                p, pid, age, h, amt = [None if v in NULL_TOKENS else v for v in rec]
+                expected.append((f["path"], n, p, pid, None if age is None else int(age), h, amt))
+    files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
+    got = [tuple(r) for r in landing_jobs.scan_billing_csv(files).collect()]
+    assert sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
+def test_combined_tables_keep_every_row(spark, sf_dir):
+    files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
+    rentals = rental.standard_rentals(spark.read.parquet(f"{sf_dir}/rental_units.parquet"))
+    bills = spark.read.parquet(f"{sf_dir}/hospital_bills.parquet")
+    combined = landing_jobs.combined_rental_units(rentals, files)
+    assert combined.columns == rentals.columns
+    assert combined.count() == rentals.count() + landing_jobs.scan_rental_csv(files).count()
+    assert combined.filter("Rental_Line_ID IS NULL AND Loaded_At IS NULL").count() == landing_jobs.scan_rental_csv(files).count()
+    all_bills = landing_jobs.combined_bills(bills, files)
+    assert all_bills.columns == bills.columns
+    records = landing_jobs.scan_billing_workbooks(files).count() + landing_jobs.scan_billing_csv(files).count()
+    assert all_bills.count() == bills.count() + records
+    assert dict(all_bills.dtypes)["AgeRangeID"] == "bigint" and dict(all_bills.dtypes)["BillAmount"] == "string"
