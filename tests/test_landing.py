@@ -280,3 +280,53 @@ def test_combined_tables_keep_every_row(spark, sf_dir):
     records = landing_jobs.scan_billing_workbooks(files).count() + landing_jobs.scan_billing_csv(files).count()
     assert all_bills.count() == bills.count() + records
     assert dict(all_bills.dtypes)["AgeRangeID"] == "bigint" and dict(all_bills.dtypes)["BillAmount"] == "string"
+
+
+def test_workbook_scan_matches_a_plain_xml_walk_on_real_files(spark, sf_dir):
+    from xml.etree import ElementTree as ET
+
+    ns = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+
+    def cell_text(c, shared):
+        kind = c.get("t")
+        if kind == "inlineStr":
+            return "".join(t.text or "" for t in c.iter(ns + "t"))
+        v = c.find(ns + "v")
+        if v is None:
+            return None
+        if kind == "s":
+            return shared[int(v.text)]
+        if kind in ("str", "e"):
+            return v.text
+        number = float(v.text)
+        return str(int(number)) if number.is_integer() else repr(number)
+
+    expected = []
+    for f in pq.read_table(f"{sf_dir}/landing_files.parquet").to_pylist():
+        if not f["path"].lower().endswith(".xlsx"):
+            continue
+        z = zipfile.ZipFile(io.BytesIO(f["content"]))
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            shared = ["".join(t.text or "" for t in si.iter(ns + "t"))
+                      for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(ns + "si")]
+        sheet = ET.fromstring(z.read("xl/worksheets/sheet1.xml"))
+        rows = []
+        for row in sheet.iter(ns + "row"):
+            cells = {}
+            for c in row.findall(ns + "c"):
+                letters = "".join(ch for ch in c.get("r") if ch.isalpha())
+                text = cell_text(c, shared)
+                if text is not None:
+                    cells[ord(letters) - ord("A")] = text
+            if cells:
+                rows.append((int(row.get("r")), cells))
+        header = [rows[0][1][i] for i in range(len(rows[0][1]))]
+        for number, cells in rows[1:]:
+            rec = dict(zip(header, [cells.get(i) for i in range(len(header))]))
+            age = rec["AgeRangeID"]
+            expected.append((f["path"], number, rec["Province"], rec["PatientID"],
+                             None if age is None else int(float(age)), rec["Hospital"], rec["BillAmount"]))
+    files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
+    got = [tuple(r) for r in landing_jobs.scan_billing_workbooks(files).collect()]
+    assert expected and sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
