@@ -19,6 +19,7 @@ import datetime as dt
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,22 +73,38 @@ def _ordered(df: DataFrame) -> DataFrame:
     return df
 
 
-def write_version(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now) -> str:
+def _already_exists(err: AnalysisException) -> bool:
+    condition = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
+    return (condition() if condition else None) == "PATH_ALREADY_EXISTS" or "already exists" in str(err)
+
+
+def write_version(
+    df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now, attempts: int = 100
+) -> str:
     """Write ``df`` as a new immutable version and return its name.
 
     The name is ``v_`` plus the clock's UTC time to the second; when it exists,
-    ``_1``, ``_2``... is appended.  The write itself refuses to overwrite, so two
-    publishers can never replace each other's version.
+    ``_1``, ``_2``... is appended.  The write itself refuses to overwrite, so a
+    publisher that loses a race for a name moves on to the next suffix instead
+    of replacing the other's version.
     """
     spark = df.sparkSession
     stamp = clock().astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     taken = set(list_versions(spark, root))
-    name, n = f"v_{stamp}", 0
-    while name in taken:
+    n = 0
+    for _ in range(attempts):
+        name = f"v_{stamp}" if n == 0 else f"v_{stamp}_{n}"
         n += 1
-        name = f"v_{stamp}_{n}"
-    _with_position(df).write.mode("errorifexists").parquet(version_path(root, name))
-    return name
+        if name in taken:
+            continue
+        try:
+            _with_position(df).write.mode("errorifexists").parquet(version_path(root, name))
+            return name
+        except AnalysisException as err:
+            if not _already_exists(err):
+                raise
+            taken.add(name)
+    raise RuntimeError(f"no free version name for {stamp} under {root!r} after {attempts} attempts")
 
 
 def replace_latest(spark: SparkSession, root: str, name: str) -> None:

@@ -90,3 +90,12 @@ def test_report_jobs_accumulate_versions_in_their_own_root(spark, sf_dir):
         assert first == second
     finally:
         spark.conf.unset("rollbook.reports.root")
+
+
+def test_a_taken_version_name_moves_on_to_the_next_suffix(spark, monkeypatch):
+    root = fresh_folder(spark, "t-race")
+    df = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    sink.write_version(df, root, clock=fixed_clock)
+    # Another publisher took the name after this one listed the versions.
+    monkeypatch.setattr(sink, "list_versions", lambda spark, root: [])
+    assert sink.write_version(df, root, clock=fixed_clock) == "v_20250304_050607_1"
