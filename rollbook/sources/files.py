@@ -186,9 +186,19 @@ def read_file(spark: SparkSession, path: str, *, base_dir: str | None = None, **
     return df.select(*[col(c) for c in columns]) if columns else df
 
 
-def load_files(spark: SparkSession, *names: str, base_dir: str | None = None, register_views: bool = False) -> dict[str, DataFrame]:
-    """Several files of mixed formats as named tables, keyed by the names given, in order."""
-    tables = {name: read_file(spark, name, base_dir=base_dir) for name in names}
+def load_files(
+    spark: SparkSession, *names: str, base_dir: str | None = None, register_views: bool = False, **options
+) -> dict[str, DataFrame]:
+    """Several files of mixed formats as named tables, keyed by the names given, in order.
+
+    ``options`` go to every CSV and workbook reader (for instance ``na_values``).
+    """
+    tables = {}
+    for name in names:
+        fmt = landing.check_readable(name)
+        allowed = {"na_values", "sep", "encoding", "header", "multiline", "infer"} if fmt == "csv" else (
+            {"sheet_name", "infer"} if fmt == "xlsx" else set())
+        tables[name] = read_file(spark, name, base_dir=base_dir, **{k: v for k, v in options.items() if k in allowed})
     if register_views:
         for name, df in tables.items():
             df.createOrReplaceTempView(name.rsplit("/", 1)[-1].rsplit(".", 1)[0])

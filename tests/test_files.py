@@ -79,3 +79,26 @@ def test_load_files_mixed_formats_as_named_tables(spark, folder):
     assert list(tables) == ["bills.parquet", "ages.csv"]
     report = billing.billing_report(tables["bills.parquet"], tables["ages.csv"]).collect()
     assert [tuple(r) for r in report][-1] == ("Grand Total", "Total", 1, 1, 0, 2)
+
+
+def test_jobs_from_files_publish_the_golden_reports(spark, folder):
+    from rollbook.plans import publishing
+    from test_landing import AGE_RANGES, BILLING_GOLDEN, RENTAL_GOLDEN, SEGMENTS
+
+    _write(folder, "raw_data.csv", RENTAL_GOLDEN.encode())
+    _write(folder, "segments.csv", SEGMENTS.encode())
+    _write(folder, "hospital_billing_data.csv", BILLING_GOLDEN.encode())
+    _write(folder, "age_ranges.csv", AGE_RANGES.encode())
+    rentals = publishing.rental_job_from_files(spark, "raw_data.csv", "segments.csv", f"{folder}/out/rental", base_dir=folder)
+    assert [tuple(r) for r in rentals.collect()] == [
+        ("East", "1-2", 1, 1, 2), ("East", "3-5", 1, 0, 1), ("East", "Total", 2, 1, 3),
+        ("West", "1-2", 1, 0, 1), ("West", "6 or more", 0, 1, 1), ("West", "Total", 1, 1, 2),
+        ("Grand Total", "Total", 3, 2, 5),
+    ]
+    bills = publishing.billing_job_from_files(
+        spark, "hospital_billing_data.csv", "age_ranges.csv", f"{folder}/out/billing", base_dir=folder)
+    assert [tuple(r) for r in bills.collect()][-1] == ("Grand Total", "Total", 3, 3, 2, 8)
+    keep_na = [t for t in readers.NULL_TOKENS if t != "NA"]
+    with_na = publishing.rental_job_from_files(
+        spark, "raw_data.csv", "segments.csv", f"{folder}/out/rental_na", base_dir=folder, na_values=keep_na)
+    assert ("NA", "1-2", 1, 0, 1) in [tuple(r) for r in with_na.collect()]
