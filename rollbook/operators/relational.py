@@ -157,7 +157,10 @@ def broadcast_if_small(
     estimate = estimated_bytes(df)
     if estimate is not None and estimate > max_estimate_bytes:
         return df
-    measured = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    # A table already known to be small on disk is measured whole (one stage);
+    # otherwise the measurement stops after max_rows + 1 rows.
+    bounded = df if estimate is not None and estimate <= max_bytes else df.limit(max_rows + 1)
+    measured = bounded.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     if measured["n"] <= max_rows and (measured["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
