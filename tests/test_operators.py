@@ -247,3 +247,22 @@ def test_grouped_pandas_udf_as_custom_aggregate(spark):
 
     df = spark.createDataFrame([("g", 1.0), ("g", 4.0), ("h", 2.0), (None, 9.0)], "g string, v double")
     assert sorted(rows(group_aggregate(df, ["g"], "s", "v", spread))) == [("g", 3.0), ("h", 0.0)]
+
+
+def test_more_aggregate_functions_by_hand(spark):
+    df = spark.createDataFrame(
+        [("g", 1.0), ("g", 2.0), ("g", 3.0), ("g", 6.0), ("n", None), (None, 4.0)], "g string, v double"
+    )
+
+    def one(func, **kw):
+        return dict(rows(group_aggregate(df, ["g"], "r", "v", func, **kw)))
+
+    assert one("sum") == {"g": 12.0, "n": 0.0}
+    assert one("var")["g"] == pytest.approx(14 / 3)
+    assert one("sem")["g"] == pytest.approx(math.sqrt(14 / 3) / 2)
+    assert one("quantile")["g"] == 2.5
+    assert one("all") == {"g": True, "n": True}
+    assert one("mean")["n"] is None
+    assert one("count", keep_null_keys=True) == {"g": 4, "n": 0, None: 1}
+    with pytest.raises(ValueError):
+        one("mode")
