@@ -141,6 +141,11 @@ def rental_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
     return rental_checks.rental_drop_audit(_rentals(spark, folder), _segments(spark, folder))
 
 
+def rentals_segment_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rental with the segment its product had at the rental's start."""
+    return rental_checks.rentals_segment_as_of(_rentals(spark, folder), _segments(spark, folder))
+
+
 def site_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sites per marketplace (within a few percent)."""
     return rental_checks.site_count_approx(_rentals(spark, folder))

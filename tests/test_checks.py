@@ -33,6 +33,7 @@ RENTAL_AND_LOOKUP = [
     (rc.segment_product_usage, rc.SEGMENT_PRODUCT_USAGE_SQL),
     (rc.rental_product_reconciliation, rc.RENTAL_PRODUCT_RECONCILIATION_SQL),
     (rc.rental_drop_audit, rc.RENTAL_DROP_AUDIT_SQL),
+    (rc.rentals_segment_as_of, rc.RENTALS_SEGMENT_AS_OF_SQL),
 ]
 BILLS_ONLY = [
     (bc.bills_per_patient, bc.BILLS_PER_PATIENT_SQL),
@@ -124,3 +125,20 @@ def test_first_last_ties_and_extreme_ids(spark):
     df = spark.createDataFrame(rows, "Rental_Line_ID bigint, Customer_Site_ID string, Equipment_Rental_Payment_Month string, Rental_Start timestamp_ntz")
     got = {r[0]: tuple(r)[1:] for r in rc.first_last_rental_by_site(df).collect()}
     assert got == {"s": (t1, 10.0, t2, 40.0), "u": (None, None, None, None)}
+
+
+def test_segment_as_of_picks_the_row_current_at_start(spark):
+    import datetime as dt
+
+    d = dt.datetime
+    # Made-up lookup history: P changes segment twice; Q has one row; a NULL code row.
+    segments = spark.createDataFrame(
+        [("P", "Seg 1-3", d(2024, 1, 1)), ("P", "Seg 4-6", d(2024, 6, 1)), ("P", "Seg 1-3", d(2024, 9, 1)),
+         ("Q", "Seg 4-6", d(2024, 3, 1)), (None, "Unassigned", d(2020, 1, 1))],
+        "Product_Code string, Segment string, Updated_At timestamp_ntz")
+    rentals = spark.createDataFrame(
+        [(1, "P", d(2023, 12, 31)), (2, "P", d(2024, 1, 1)), (3, "P", d(2024, 7, 1)), (4, "P", d(2025, 1, 1)),
+         (5, "Q", d(2024, 1, 1)), (6, None, d(2024, 1, 1)), (7, "P", None), (8, "Z", d(2024, 1, 1))],
+        "Rental_Line_ID bigint, Product_Code string, Rental_Start timestamp_ntz")
+    got = {r[0]: r[3] for r in rc.rentals_segment_as_of(rentals, segments).collect()}
+    assert got == {1: None, 2: "Seg 1-3", 3: "Seg 4-6", 4: "Seg 1-3", 5: None, 6: "Unassigned", 7: None, 8: None}
