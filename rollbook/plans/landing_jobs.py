@@ -65,10 +65,12 @@ def combined_bills(bills: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def bill_file_records(files: DataFrame, folder: str = BILLING_FOLDER) -> DataFrame:
-    """Bill records of every workbook and CSV export under ``folder``, united by column name."""
-    workbooks = scan_billing_workbooks(files, folder).drop("path", "row")
-    exports = scan_billing_csv(files, folder).drop("path", "record")
-    return union_by_name(workbooks, exports)
+    """Bill records of every workbook and CSV export under ``folder``, aligned by column name.
+
+    Both formats are decoded in one pass over the files.
+    """
+    records = landing.scan_record_files(landing.in_folder(files, folder, ["csv", "xlsx"]), BILL_FILE_COLUMNS)
+    return _with_integer_age(records.drop("path", "record"))
 
 
 def age_lookup_from_file(files: DataFrame, path: str = AGE_LOOKUP_FILE) -> DataFrame:
