@@ -58,10 +58,15 @@ def combined_rental_units(rentals: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def combined_bills(bills: DataFrame, files: DataFrame) -> DataFrame:
-    """Bill table rows, workbook records and CSV export records stacked by column name."""
-    workbooks = scan_billing_workbooks(files).drop("path", "row")
-    exports = scan_billing_csv(files).drop("path", "record")
-    return union_by_name(bills, workbooks, exports)
+    """Bill table rows, workbook records and CSV export records stacked by column name.
+
+    Every workbook and the CSV exports under the billing folder are decoded in
+    one pass over the files.
+    """
+    fmt = landing.file_format(F.col("path"))
+    wanted = (fmt == "xlsx") | ((fmt == "csv") & F.col("path").startswith(BILLING_FOLDER))
+    records = landing.scan_record_files(files.filter(wanted), BILL_FILE_COLUMNS)
+    return union_by_name(bills, _with_integer_age(records.drop("path", "record")))
 
 
 def bill_file_records(files: DataFrame, folder: str = BILLING_FOLDER) -> DataFrame:
