@@ -14,6 +14,7 @@ import pytest
 from rollbook.functions.names import NULL_TOKENS
 from rollbook.plans import billing, landing_jobs, rental
 from rollbook.sources import landing
+from rollbook.session import fresh_folder
 from rollbook.sources.workbooks import first_sheet_table, plain_number, write_workbook
 
 NOW = dt.datetime(2025, 1, 1)
@@ -330,3 +331,26 @@ def test_workbook_scan_matches_a_plain_xml_walk_on_real_files(spark, sf_dir):
     files = spark.read.parquet(f"{sf_dir}/landing_files.parquet")
     got = [tuple(r) for r in landing_jobs.scan_billing_workbooks(files).collect()]
     assert expected and sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
+
+
+def test_spread_sizes_tasks_from_file_bytes(spark):
+    import pyarrow as pa
+
+    folder = fresh_folder(spark, "t-spread").removeprefix("file:")
+    pq.write_table(pa.table({"path": ["a.csv", "b.csv"], "content": [b"a\n1\n", b"a\n2\n"]}), f"{folder}.parquet")
+    tiny = spark.read.parquet(f"{folder}.parquet")
+    assert landing.spread(tiny).rdd.getNumPartitions() == 1
+    unknown_size = files_frame(spark, {f"f{i}.csv": b"a\n1\n" for i in range(3)})
+    assert landing.spread(unknown_size).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_read_landing_folder_gives_folder_relative_paths(spark):
+    import os
+
+    root = fresh_folder(spark, "t-landing").removeprefix("file:")
+    os.makedirs(f"{root}/landing/rentals")
+    with open(f"{root}/landing/rentals/r.csv", "w") as f:
+        f.write("MARKET PLACE,Customer Site ID,Product Code,Equipment Rental Payment/Month,Notes\nEU,1,P,25,\n")
+    files = landing.read_landing_folder(spark, root)
+    assert [r["path"] for r in files.select("path").collect()] == ["landing/rentals/r.csv"]
+    assert [tuple(r)[2:5] for r in landing_jobs.scan_rental_csv(files).collect()] == [("EU", "1", "P")]
