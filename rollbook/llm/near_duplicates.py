@@ -1,10 +1,12 @@
-"""Near-duplicate documents: an exact Jaccard join over word shingles with signature trees.
-
-Two documents can only be similar enough if they share one of the rarest shingles of each.
-That splits the corpus into small sets of candidates without losing a link.  Inside a set,
-the documents form a tree whose nodes hold the combined bitmap of their shingles and their
-range of sizes.  Two nodes are compared at once: if the bitmaps and sizes allow no pair with
-enough overlap, or all their documents are already linked, nothing below them is looked at.
+"""Near-duplicate documents: a Jaccard join over word shingles with signature trees.
+
+The corpus is first split into small sets of documents that may be similar: those that
+share the smallest shingles under some group of random orders.  With 40 groups of five orders, two
+documents of similarity 0.8 share none with a chance of one in eight million, and more similar
+ones practically never.  Inside a set the comparison is exact.  Its documents form a tree whose
+nodes hold the combined bitmap of their shingles and their range of sizes.  Two nodes are
+compared at once: if bitmaps and sizes allow no pair with enough overlap, or all their
+documents are already linked, nothing below them is looked at.
 """
 
 from __future__ import annotations
@@ -20,17 +22,22 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.common import lower_words, per_text, stored
 from rollbook.llm.components import connected_components
+from rollbook.operators.relational import broadcast_if_small
 from rollbook.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 # Links need 100 * intersection >= PERCENT * union.
 PERCENT = 80
-# Counters for how common shingles are; they only set the order in which shingles are tried.
-COUNTER_BITS = 16
+# Similar documents share the smallest shingles of at least one band of random orders.
+BANDS = 40
+BAND_ROWS = 5
 BITMAP_BITS = 8192
 # Shingles in one block of a candidate set; larger sets are compared block by block.
 BLOCK_SHINGLES = 2_000_000
+# Candidates are sent to the documents up to this many; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
+_ORDERS = np.random.default_rng(0).integers(1 << 31, size=BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,32 +59,16 @@ def shingle_hashes(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(_mixed(joined))
 
 
-def shingle_counters(docs: DataFrame, text: str) -> np.ndarray:
-    """How many documents hold shingles of each hash range, over all documents."""
-    shift = np.uint64(64 - COUNTER_BITS)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            for value in batch[text]:
-                total += np.bincount((shingle_hashes(value) >> shift).astype(np.int64), minlength=len(total))
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "n": total[slots]})
-
-    sums = docs.select(text).mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counters = np.zeros(1 << COUNTER_BITS, np.int64)
-    counters[sums["slot"]] = sums["n"]
-    return counters
-
-
-def rare_shingles(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """The rarest shingles of a set, as many as a similar set cannot all miss."""
-    n = len(shingles)
-    if not n:
+def band_keys(shingles: np.ndarray) -> np.ndarray:
+    """One key per band: a hash of the smallest shingles under the band's ``BAND_ROWS`` random orders."""
+    if not len(shingles):
         return shingles
-    needed = -(-PERCENT * n // 100)
-    common = counters[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-    return shingles[np.lexsort((shingles, common))[: n - needed + 1]]
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    smallest = np.concatenate([(part[:, None] * high).min(1) for part in np.split(_ORDERS, BANDS)]).reshape(BANDS, BAND_ROWS)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for row in smallest.T.astype(np.uint64):
+        keys = _mixed(keys) + row
+    return _mixed(keys)
 
 
 @dataclass
@@ -194,15 +185,16 @@ def _link_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield links()
 
 
-def candidate_sets(contents: DataFrame) -> DataFrame:
-    """Documents that may be linked: ``node`` and ``part``, a row for each part it is compared in.
-
-    ``contents`` has a ``node``, its number of shingles and its rarest ``keys``.
-    """
+def candidate_links(contents: DataFrame) -> DataFrame:
+    """Edges from the first to every other node that shares one of its ``keys``, as ``a`` and ``b``."""
     postings = contents.select("node", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    edges = postings.join(shared.select("key", "first"), "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(edges).join(contents.select("node", "n_shingles"), "node")
+    return postings.join(shared.select("key", "first"), "key").select(F.col("first").alias("a"), F.col("node").alias("b"))
+
+
+def candidate_sets(contents: DataFrame) -> DataFrame:
+    """Documents that may be linked: ``node`` and ``part``, a row for each part it is compared in."""
+    groups = connected_components(candidate_links(contents)).join(contents.select("node", "n_shingles"), "node")
     blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A set of several blocks is compared in every pair of blocks.
@@ -222,20 +214,21 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     result; a row without a key is linked with nothing and has no component.  Keys are integers.
     """
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counters = shingle_counters(docs, "text")
 
     def describe(value: str | None) -> tuple[int, str | None, np.ndarray]:
         shingles = shingle_hashes(value)
         content = xxhash.xxh3_128_hexdigest(shingles.tobytes()) if len(shingles) else None
-        return len(shingles), content, rare_shingles(shingles, counters).view(np.int64)
+        return len(shingles), content, band_keys(shingles).view(np.int64)
 
-    described = docs.select("key", per_text(lambda: describe, "n_shingles long, content string, keys array<long>")(F.col("text")).alias("d"))
+    schema = "n_shingles long, content string, keys array<long>"
+    described = docs.select("key", per_text(lambda: describe, schema)(F.col("text")).alias("d"))
     described = stored(described.select("key", "d.*"), "shingle-keys")
     usable = described.where("key IS NOT NULL AND content IS NOT NULL")
-    contents = usable.groupBy("content").agg(F.min("key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
-    contents = stored(contents, "shingle-contents")
+    contents = usable.groupBy("content").agg(
+        F.min("key").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "keys")]
+    )
 
-    parts = candidate_sets(contents)
+    parts = broadcast_if_small(stored(candidate_sets(contents), "near-duplicate-parts"), MAX_BROADCAST_ROWS)
     texts = parts.join(docs, F.col("node") == F.col("key")).select("part", "node", "text")
     links = texts.repartition("part").sortWithinPartitions("part").mapInPandas(_link_sets, "a long, b long")
     groups = connected_components(links)
