@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import per_text, stored
+from rollbook.llm.common import limit_batches, per_text, stored
 from rollbook.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -116,6 +116,7 @@ def find_benchmark_passages(
     empty texts have no words; an item without words matches nothing; an item without an id
     counts as a hit but is not listed; an empty benchmark hits nothing.
     """
+    limit_batches(docs.sparkSession)
     wanted = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
     size = wanted.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1

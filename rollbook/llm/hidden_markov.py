@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import in_fold, lower_words, stored
+from rollbook.llm.common import in_fold, limit_batches, lower_words, stored
 from rollbook.llm.language import groups_by_size
 from rollbook.sources.tables import read_table
 
@@ -29,7 +29,7 @@ ENDINGS = 512
 WARM_DOCS = 2000
 WARM_ROUNDS = 15
 FULL_ROUNDS = 2
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 21
 # Documents are joined with their words' counts in blocks of about this much text.
 BLOCK_BYTES = 16 << 20
 END = b"\n"
@@ -170,6 +170,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     Null and empty texts consist of their end alone; repeated rows are scored alike; without
     training rows every token is unknown.  Other columns of ``docs`` are not returned.
     """
+    limit_batches(docs.sparkSession)
     counts = stored(word_counts(training, text), "word-counts")
     n_train, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = word_id(END)

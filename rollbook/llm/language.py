@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rollbook.llm.common import in_fold, stored
+from rollbook.llm.common import in_fold, limit_batches, stored
 from rollbook.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -31,8 +31,8 @@ EM_ROUNDS = 3
 SMOOTHING = 0.1
 UNKNOWN = 1e-7
 # Texts are scored in groups of about this many characters; word scores are kept between groups.
-GROUP_CHARS = 1 << 21
-KEPT_WORDS = 1 << 19
+GROUP_CHARS = 1 << 20
+KEPT_WORDS = 1 << 18
 
 
 def vocabulary_pieces(path: str, max_piece: int = MAX_PIECE) -> list[str]:
@@ -161,6 +161,7 @@ def train_language_models(labelled: DataFrame, vocabulary: str, train_docs: int
 
     About ``train_docs`` documents per language, chosen by a hash of their key, are used.
     """
+    limit_batches(labelled.sparkSession)
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().orderBy("lang").collect()}
     names = vocabulary_pieces(vocabulary)
     models = LanguageModels(list(counts), np.log(np.array([*counts.values()]) / max(1, sum(counts.values()))), names, np.full((len(names) + 1, len(counts)), 1.0 / (len(names) + 1)))
@@ -214,8 +215,8 @@ class LanguageScorer:
     def _learn(self, words: list[str]) -> None:
         new = sorted(set(words) - self.rows.keys(), key=len)
         parts = [self.scores]
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+        for i in range(0, len(new), 5_000):
+            part = new[i : i + 5_000]
             lattice = self.pieces.lattice(part)
             chance = forward(lattice, self.models.chances)[lattice.lengths, np.arange(len(part))]
             parts.append(np.log(np.maximum(chance, 1e-300)))
@@ -258,6 +259,8 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
     every text when no language was learned.  Columns of ``docs`` with these names are replaced.
     """
 
+    limit_batches(docs.sparkSession)
+
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = LanguageScorer(models)
         for texts in batches:

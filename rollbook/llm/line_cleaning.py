@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import per_text, split_words
+from rollbook.llm.common import limit_batches, per_text, split_words
 from rollbook.sources.tables import read_table
 
 REPEAT_WINDOW = 8
@@ -118,6 +118,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.5, min_
     texts fail for having no words; repeated rows each get their own result; columns of
     ``docs`` that share a name with a result are replaced.
     """
+    limit_batches(docs.sparkSession)
     measured = docs.withColumn("__clean", per_text(lambda: clean_document, RESULT)(F.col(text)))
     fields = [field.split()[0] for field in RESULT.split(",")]
     clash = {*fields, "base_failed", "kept"} - {text}

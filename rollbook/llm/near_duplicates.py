@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import lower_words, per_text, stored
+from rollbook.llm.common import limit_batches, lower_words, per_text, stored
 from rollbook.llm.components import connected_components
 from rollbook.operators.relational import broadcast_if_small
 from rollbook.sources.tables import read_table
@@ -213,6 +213,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     included, have no shingles and are linked with nothing; repeated rows each get a row in the
     result; a row without a key is linked with nothing and has no component.  Keys are integers.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def describe(value: str | None) -> tuple[int, str | None, np.ndarray]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import count_of, joined_spans, per_text, stored
+from rollbook.llm.common import count_of, joined_spans, limit_batches, per_text, stored
 from rollbook.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -151,6 +151,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01)
     Null and empty texts have no spans; repeated rows are scanned alike.  The text column is
     not returned; a column of ``docs`` named ``secrets`` is replaced.
     """
+    limit_batches(docs.sparkSession)
     moments = text_scores(letter_frequencies(docs, text))
     scan = per_text(lambda: partial(scan_text, moments=moments), SPANS)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "secrets")]

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.common import per_text
+from rollbook.llm.common import limit_batches, per_text
 from rollbook.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -69,6 +69,7 @@ def count_section_tokens(docs: DataFrame, ranks_file: str, text: str = "text", r
     """
     if rule not in RULES:
         raise ValueError(f"unknown rule {rule!r}; use one of {', '.join(RULES)}")
+    limit_batches(docs.sparkSession)
     with open(ranks_file, "rb") as file:
         content = file.read()
 
