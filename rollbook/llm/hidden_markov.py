@@ -29,9 +29,11 @@ ENDINGS = 512
 WARM_DOCS = 2000
 WARM_ROUNDS = 15
 FULL_ROUNDS = 2
-GROUP_CHARS = 1 << 21
+GROUP_CHARS = 1 << 22
 # Documents are joined with their words' counts in blocks of about this much text.
 BLOCK_BYTES = 16 << 20
+# Distinct words that a task counts before it passes the counts on.
+HELD_WORDS = 1 << 18
 END = b"\n"
 
 
@@ -129,13 +131,19 @@ class Sequences:
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` (an id), its ``ending`` and how often it occurs in all texts, ends of texts included."""
 
+    def table(total: Counter[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"word": map(word_id, total), "ending": map(ending, total), "n": total.values()})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: Counter[bytes] = Counter()
         for batch in batches:
-            total: Counter[bytes] = Counter()
             for value in batch[text]:
                 total.update(lower_words(value))
-            total[END] = len(batch)
-            yield pd.DataFrame({"word": map(word_id, total), "ending": map(ending, total), "n": total.values()})
+            total[END] += len(batch)
+            if len(total) > HELD_WORDS:
+                yield table(total)
+                total = Counter()
+        yield table(total)
 
     counted = docs.select(text).mapInPandas(count, "word long, ending int, n long")
     return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
