@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity))\s*$"
 
 # The same number or infinity, whole text, with no white space allowed (type inference).
-DECIMAL_OR_INFINITY_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+DECIMAL_OR_INFINITY_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
 
 
 def amount_text(c: Column) -> Column:

@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = sc.getCheckpointDir()
@@ -60,7 +60,9 @@ def report_root(spark: SparkSession, report: str) -> str:
     """The stable output root of one report, where its versions and latest snapshot live.
 
     ``rollbook.reports.root`` in the session conf names the parent folder;
-    without it, reports live under the checkpoint root.
+    without it, reports live under ``spark.checkpoint.dir`` as it is set, not under the
+    folder that each application adds there, so the versions of all applications meet.
     """
-    parent = spark.conf.get("rollbook.reports.root", None) or f"{checkpoint_root(spark)}/reports"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    parent = spark.conf.get("rollbook.reports.root", None) or f"{shared.rstrip('/')}/reports"
     return f"{parent.rstrip('/')}/{report}"

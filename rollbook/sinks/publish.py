@@ -16,6 +16,7 @@ and restored on reading.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import re
 from collections.abc import Callable
 
@@ -41,11 +42,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version names under ``root``, oldest first (time, then suffix)."""
+    """Names of the completely written versions under ``root``, oldest first (time, then suffix)."""
     fs, p = _fs(spark, f"{root}/{VERSIONS}")
     if not fs.exists(p):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()]
+    names = [folder.getName() for folder in folders if fs.exists(jvm_path(folder, "_SUCCESS"))]
     keyed = []
     for name in names:
         m = _VERSION_NAME.match(name)
@@ -78,9 +81,7 @@ def _already_exists(err: AnalysisException) -> bool:
     return (condition() if condition else None) == "PATH_ALREADY_EXISTS" or "already exists" in str(err)
 
 
-def write_version(
-    df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now, attempts: int = 100
-) -> str:
+def write_version(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now) -> str:
     """Write ``df`` as a new immutable version and return its name.
 
     The name is ``v_`` plus the clock's UTC time to the second; when it exists,
@@ -91,10 +92,8 @@ def write_version(
     spark = df.sparkSession
     stamp = clock().astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     taken = set(list_versions(spark, root))
-    n = 0
-    for _ in range(attempts):
+    for n in itertools.count():
         name = f"v_{stamp}" if n == 0 else f"v_{stamp}_{n}"
-        n += 1
         if name in taken:
             continue
         try:
@@ -103,8 +102,6 @@ def write_version(
         except AnalysisException as err:
             if not _already_exists(err):
                 raise
-            taken.add(name)
-    raise RuntimeError(f"no free version name for {stamp} under {root!r} after {attempts} attempts")
 
 
 def replace_latest(spark: SparkSession, root: str, name: str) -> None:

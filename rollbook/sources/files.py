@@ -27,7 +27,7 @@ from rollbook.functions.names import NULL_TOKENS
 from rollbook.operators.relational import col
 from rollbook.sources import landing
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 BOOLEAN_WORDS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
@@ -152,16 +152,15 @@ def read_workbooks(
 ) -> DataFrame:
     """Records of one sheet (the first, or ``sheet_name``) of every workbook at ``path``.
 
-    Column names come from the header row of the first workbook; all workbooks
-    are decoded on executors and aligned to those names.
+    The columns are those of all header rows, in the order in which they first
+    appear by path; a workbook without a column has nulls there.
     """
     files = spark.read.format("binaryFile").load(path)
     files = files.select("path", "content")
-    headers = landing.file_headers(files, sheet_name=sheet_name).orderBy("path", "position").collect()
-    if not headers:
+    headers = landing.file_headers(files, sheet_name=sheet_name).groupBy("raw_name")
+    names = [h["raw_name"] for h in headers.agg(F.min(F.struct("path", "position")).alias("first")).orderBy("first").collect()]
+    if not names:
         return spark.createDataFrame([], T.StructType([]))
-    first = headers[0]["path"]
-    names = [h["raw_name"] for h in headers if h["path"] == first]
     records = landing.scan_workbook_files(files, names, sheet_name=sheet_name, normalize=False).drop("path", "row")
     return _typed(records, schema, columns, infer)
 
@@ -191,15 +190,22 @@ def load_files(
 ) -> dict[str, DataFrame]:
     """Several files of mixed formats as named tables, keyed by the names given, in order.
 
-    ``options`` go to every CSV and workbook reader (for instance ``na_values``).
+    ``options`` go to every CSV and workbook reader that knows them (for instance
+    ``na_values``); an option that none of them knows is an error.
     """
+    readers = {
+        "csv": {"na_values", "sep", "encoding", "header", "multiline", "schema", "columns", "infer"},
+        "xlsx": {"sheet_name", "schema", "columns", "infer"},
+    }
+    if unknown := options.keys() - set().union(*readers.values()):
+        raise ValueError(f"unknown reader options: {', '.join(sorted(unknown))}")
     tables = {}
     for name in names:
         fmt = landing.check_readable(name)
-        allowed = {"na_values", "sep", "encoding", "header", "multiline", "infer"} if fmt == "csv" else (
-            {"sheet_name", "infer"} if fmt == "xlsx" else set())
+        allowed = readers.get(fmt, {"columns"})
         tables[name] = read_file(spark, name, base_dir=base_dir, **{k: v for k, v in options.items() if k in allowed})
     if register_views:
+        views = landing.view_names(tables)
         for name, df in tables.items():
-            df.createOrReplaceTempView(name.rsplit("/", 1)[-1].rsplit(".", 1)[0])
+            df.createOrReplaceTempView(f"`{views[name]}`")
     return tables
