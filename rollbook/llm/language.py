@@ -54,12 +54,22 @@ def text_words(text: str | None) -> list[str]:
 class Lattice:
     """Every vocabulary piece inside a list of words, by the length of the piece.
 
-    ``found[k]`` holds, for pieces of k + 1 characters, their word, start and piece number.
+    ``found[k]`` holds, for pieces of k + 1 characters, their word, start and piece number
+    in the order of their starts.
     """
 
     lengths: np.ndarray
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+    def by_start(self) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """Words and piece numbers for each piece length and start."""
+        places = np.arange(int(self.lengths.max()) + 1)
+        cuts = [np.searchsorted(starts, places) for _, starts, _ in self.found]
+        return [
+            [(rows[a:b], numbers[a:b]) for a, b in zip(cut[:-1], cut[1:], strict=True)]
+            for cut, (rows, _, numbers) in zip(cuts, self.found, strict=True)
+        ]
+
 
 class Pieces:
     """Finds vocabulary pieces in many words at once."""
@@ -95,7 +105,7 @@ class Pieces:
         for size in range(1, min(self.longest, width) + 1):
             last = codes[:, size - 1 :]
             hashes = self._step(hashes[:, : last.shape[1]], last)
-            rows, starts = np.nonzero(last)
+            starts, rows = np.nonzero(last.T)
             numbers = self.index.get_indexer(hashes[rows, starts])
             if size == 1:
                 numbers = np.where(numbers < 0, self.unknown, numbers)
@@ -113,16 +123,11 @@ def forward(lattice: Lattice, chances: np.ndarray) -> np.ndarray:
     width = int(lattice.lengths.max())
     reach = np.zeros((width + 1, len(lattice.lengths), chances.shape[1]))
     reach[0] = 1.0
-    by_end = [[] for _ in range(width + 1)]
-    for size, (rows, starts, numbers) in enumerate(lattice.found, 1):
-        order = np.argsort(starts, kind="stable")
-        cuts = np.searchsorted(starts[order], np.arange(width + 1))
-        for start in range(width - size + 1):
-            part = order[cuts[start] : cuts[start + 1]]
-            by_end[start + size].append((start, rows[part], numbers[part]))
-    for end, parts in enumerate(by_end):
-        for start, rows, numbers in parts:
-            reach[end, rows] += reach[start, rows] * chances[numbers]
+    placed = lattice.by_start()
+    for end in range(1, width + 1):
+        for size, starts in enumerate(placed[:end], 1):
+            rows, numbers = starts[end - size]
+            reach[end, rows] += reach[end - size, rows] * chances[numbers]
     return reach
 
 
@@ -136,10 +141,10 @@ def expected_counts(words: list[str], times: np.ndarray, pieces: Pieces, chances
     total = before[lattice.lengths, everyone]
     counts = np.zeros(len(chances))
     width = len(before) - 1
+    placed = lattice.by_start()
     for start in range(width - 1, -1, -1):
-        for size, (rows, starts, numbers) in enumerate(lattice.found[: width - start], 1):
-            here = starts == start
-            row, number = rows[here], numbers[here]
+        for size, starts in enumerate(placed[: width - start], 1):
+            row, number = starts[start]
             ways = chances[number] * after[start + size, row]
             after[start, row] += ways
             counts += np.bincount(number, ways * before[start, row] / total[row] * times[row], len(chances))
