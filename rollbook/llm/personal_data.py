@@ -19,7 +19,8 @@ KINDS = ("email", "ip", "card", "phone", "context")
 # Matches begin where a run of allowed characters begins or the last match ended; possessive
 # repeats keep long runs from being tried again at every character.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+# A number up to 255 with any leading zeros, which may be all of it.
+BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 # Digits with single spaces or hyphens between them, 14 to 19 in all and none before or after.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
