@@ -32,7 +32,7 @@ FULL_ROUNDS = 2
 GROUP_CHARS = 1 << 22
 # Documents are joined with their words' counts in blocks of about this much text.
 BLOCK_BYTES = 16 << 20
-# Distinct words that a task counts before it passes the counts on.
+# Distinct words that a task keeps in memory before it passes them on or starts again.
 HELD_WORDS = 1 << 18
 END = b"\n"
 
@@ -66,9 +66,36 @@ class HiddenMarkovModel:
     move: np.ndarray
     emit: np.ndarray
 
+    def class_of(self, word: bytes) -> int:
+        own = self.own.get(word_id(word))
+        return len(self.own) + ending(word) if own is None else own
+
     def classes(self, words: list[bytes]) -> np.ndarray:
-        shared = len(self.own)
-        return np.array([self.own.get(word_id(w), shared + ending(w)) for w in words], np.int64)
+        return np.array([self.class_of(w) for w in words], np.int64)
+
+
+class WordClasses(dict[bytes, int]):
+    """Class of each word under a model; a word is looked up in the model once."""
+
+    def __init__(self, model: HiddenMarkovModel) -> None:
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = self.model.class_of(word)
+        return found
+
+    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each token in order, and tokens per text; every text ends with ``END``."""
+        if len(self) > HELD_WORDS:
+            self.clear()
+        found, lengths = [], []
+        for text in texts:
+            words = lower_words(text)
+            found += map(self.__getitem__, words)
+            found.append(self[END])
+            lengths.append(len(words) + 1)
+        return np.array(found, np.int64), np.array(lengths, np.int64)
 
 
 def new_model(own: dict[int, int]) -> HiddenMarkovModel:
@@ -154,10 +181,10 @@ def learn_round(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)]
+        classes = WordClasses(model)
         for batch in batches:
             for group in groups_by_size(list(batch[text]), GROUP_CHARS):
-                words, numbers, lengths = index_tokens(group)
-                for total, part in zip(sums, Sequences(model.classes(words)[numbers], lengths).counts(model), strict=True):
+                for total, part in zip(sums, Sequences(*classes.tokens(group)).counts(model), strict=True):
                     total += part
         flat = np.concatenate([x.ravel() for x in sums])
         yield pd.DataFrame({"place": np.arange(len(flat)), "n": flat})
@@ -210,7 +237,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 listed[block] |= words
                 yield pd.DataFrame({"block": block, "word": map(word_id, words)})
 
-    words = placed.select("block", "text").mapInPandas(list_words, "block int, word long")
+    # Both readers take the same columns, so the texts are shuffled once.
+    words = placed.mapInPandas(list_words, "block int, word long")
     known = words.join(counts.select("word", "n"), "word")
 
     def score(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
