@@ -109,7 +109,7 @@ def rollup_report(
     seeds: DataFrame | None = None,
     include_detail: bool = True,
     total_label: str = TOTAL,
-    grand_total_label: str = GRAND_TOTAL,
+    grand_total_label: str | None = GRAND_TOTAL,
 ) -> DataFrame:
     """Detail rows, a subtotal per key 1 and a grand total, in report order.
 
@@ -218,7 +218,7 @@ def crosstab_report(
     seeds: DataFrame | None = None,
     total_column: str = ROW_TOTAL,
     total_label: str = TOTAL,
-    grand_total_label: str = GRAND_TOTAL,
+    grand_total_label: str | None = GRAND_TOTAL,
 ) -> DataFrame:
     """The full report: count per listed value, row total, subtotals and grand total, ordered.
 

@@ -95,8 +95,13 @@ def billing_report(bills: DataFrame, ages: DataFrame, *, ranges=AMOUNT_RANGES, k
 
 
 def billing_report_unique_bills(bills: DataFrame, ages: DataFrame) -> DataFrame:
-    """The billing report counting each bill once, ignoring repeated deliveries of a bill id."""
-    return billing_report(bills.dropDuplicates([BILL_ID]), ages)
+    """The billing report counting each bill once, ignoring repeated deliveries of a bill.
+
+    Deliveries are copies; bills below the threshold are left out before copies are compared.
+    """
+    require_columns(bills, [BILL_ID, PROVINCE, AGE_ID, AMOUNT])
+    qualifying = bills.filter(amount_column(bills, AMOUNT) >= BILL_THRESHOLD)
+    return billing_report(qualifying.select(*[col(c) for c in (BILL_ID, PROVINCE, AGE_ID, AMOUNT)]).distinct(), ages)
 
 
 def billing_report_closed_bands(bills: DataFrame, ages: DataFrame) -> DataFrame:

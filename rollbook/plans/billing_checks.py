@@ -89,16 +89,20 @@ def bill_amount_quantiles_approx(bills: DataFrame, accuracy: int = 10_000) -> Da
 
 
 def largest_bill_by_hospital(bills: DataFrame) -> DataFrame:
-    """Per hospital, the bill with the largest and the smallest readable amount (lowest id on ties)."""
+    """Per hospital, the bill with the largest and the smallest readable amount (lowest id on ties).
+
+    The extreme amounts are found first; the bills that hold them are then looked up, so no bill
+    is sorted.
+    """
     rows = _amounts(bills, HOSPITAL, BILL_ID)
     a = F.col("amount")
-    readable = a.isNotNull()
-    return rows.groupBy(col(HOSPITAL)).agg(
-        F.min_by(col(BILL_ID), F.when(readable, F.struct(-a, col(BILL_ID)))).alias("max_bill_id"),
-        F.max(a).alias("max_amount"),
-        F.min_by(col(BILL_ID), F.when(readable, F.struct(a, col(BILL_ID)))).alias("min_bill_id"),
-        F.min(a).alias("min_amount"),
+    extremes = rows.groupBy(col(HOSPITAL)).agg(F.max(a).alias("max_amount"), F.min(a).alias("min_amount"))
+    joined = join_tables(rows, extremes, HOSPITAL, "inner", broadcast_right_rows=LOOKUP_BROADCAST_ROWS)
+    found = joined.groupBy(col(HOSPITAL), "max_amount", "min_amount").agg(
+        F.min(F.when(a == F.col("max_amount"), col(BILL_ID))).alias("max_bill_id"),
+        F.min(F.when(a == F.col("min_amount"), col(BILL_ID))).alias("min_bill_id"),
     )
+    return found.select(col(HOSPITAL), "max_bill_id", "max_amount", "min_bill_id", "min_amount")
 
 
 def billing_drop_audit(bills: DataFrame, ages: DataFrame) -> DataFrame:

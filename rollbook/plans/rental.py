@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import normalize_columns, require_columns
-from rollbook.operators.crosstab import ROW_TOTAL, count_rollup_report, crosstab_report, rollup_report
+from rollbook.operators.crosstab import GRAND_TOTAL, ROW_TOTAL, count_rollup_report, crosstab_report, rollup_report
 from rollbook.operators.relational import bucket_column, col, join_tables
 
 # Export headers behind the lower-case rental table columns; normalising them
@@ -113,24 +113,29 @@ def site_segment_units(clean: DataFrame) -> DataFrame:
     return counts.select("*", unit_band(F.col("UnitCount")).alias(CATEGORY))
 
 
-def rental_report(rentals: DataFrame, segments: DataFrame) -> DataFrame:
+def rental_report(rentals: DataFrame, segments: DataFrame, *, grand_total_label: str | None = GRAND_TOTAL) -> DataFrame:
     """Customer (site, segment) groups per marketplace and units band, by segment, with totals.
 
     Columns: MARKET_PLACE, Category, Seg 1-3, Seg 4-6, Grand_Total.  A site
     renting in both segments counts once in each.
     """
     groups = site_segment_units(clean_rentals(rentals, segments))
-    return crosstab_report(groups, MARKET_PLACE, CATEGORY, SEGMENT, REPORT_SEGMENTS)
+    return crosstab_report(
+        groups, MARKET_PLACE, CATEGORY, SEGMENT, REPORT_SEGMENTS, grand_total_label=grand_total_label
+    )
 
 
 def rental_report_unique_lines(rentals: DataFrame, segments: DataFrame) -> DataFrame:
     """The rental report counting each rental line once, ignoring repeated deliveries.
 
-    Repeated rows share their line id and are copies, so keeping one row per
-    line id removes exactly the repeats (one shuffle by line id, no skew from
-    hot sites).  Duplicate lookup rows still multiply, as in the report.
+    Repeated deliveries are copies, so distinct rows of the columns that count, the line id
+    included, leave each line once.  Rentals below the threshold are left out before that
+    shuffle.  Duplicate lookup rows still multiply, as in the report.
     """
-    return rental_report(rentals.dropDuplicates([LINE_ID]), segments)
+    require_columns(rentals, [LINE_ID, MARKET_PLACE, SITE, PRODUCT, PAYMENT])
+    qualifying = rentals.filter(amount_column(rentals, PAYMENT) >= RENTAL_THRESHOLD)
+    lines = qualifying.select(*[col(c) for c in (LINE_ID, MARKET_PLACE, SITE, PRODUCT, PAYMENT)]).distinct()
+    return rental_report(lines, segments)
 
 
 def rental_report_monthly(rentals: DataFrame, segments: DataFrame) -> DataFrame:

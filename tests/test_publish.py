@@ -99,3 +99,13 @@ def test_a_taken_version_name_moves_on_to_the_next_suffix(spark, monkeypatch):
     # Another publisher took the name after this one listed the versions.
     monkeypatch.setattr(sink, "list_versions", lambda spark, root: [])
     assert sink.write_version(df, root, clock=fixed_clock) == "v_20250304_050607_1"
+
+
+def test_marketplace_called_like_the_overall_total_gets_a_workbook(spark):
+    rentals = spark.createDataFrame(
+        [("Grand Total", "s1", "p", "30"), ("North", "s2", "p", "30")],
+        "MARKET_PLACE string, Customer_Site_ID string, Product_Code string, Equipment_Rental_Payment_Month string",
+    )
+    segments = spark.createDataFrame([("p", "Seg 1-3")], "Product_Code string, Segment string")
+    written = publishing.export_report_workbooks(spark, rentals, segments, fresh_folder(spark, "t-books"))
+    assert sorted(tuple(r) for r in written.collect()) == [("Grand Total", 2, 1), ("North", 2, 1)]
