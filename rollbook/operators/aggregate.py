@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.operators.relational import col
+from rollbook.operators.relational import col, nan_as_null
 
 
 def _truthy(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
-    c = col(column)
+    c = nan_as_null(df, column)
     if isinstance(dtype, T.BooleanType):
         return c
     if isinstance(dtype, T.NumericType):
@@ -56,9 +56,9 @@ def aggregate_expression(
 
     ``first`` and ``last`` need ``order_column`` (row order is not a property of
     a distributed table); ``idxmin`` and ``idxmax`` need ``id_column`` and give
-    the id of the extreme row, the lowest id winning ties.
+    the id of the extreme row, the lowest id winning ties.  NaN counts as missing.
     """
-    c = col(column)
+    c = nan_as_null(df, column)
     if callable(func):
         return func(c)
     if func in ("first", "last"):
@@ -98,7 +98,7 @@ def aggregate_expression(
 def _drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
     for k in keys:
-        term = col(k).isNotNull()
+        term = nan_as_null(df, k).isNotNull()
         cond = term if cond is None else cond & term
     return df if cond is None else df.filter(cond)
 
@@ -106,7 +106,7 @@ def _drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def group_count(df: DataFrame, keys: Sequence[str], name: str, *, keep_null_keys: bool = False) -> DataFrame:
     """Rows per group into column ``name``."""
     rows = df if keep_null_keys else _drop_null_keys(df, keys)
-    return rows.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
+    return rows.groupBy(*[nan_as_null(rows, k).alias(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
 
 
 def group_aggregate(
@@ -123,4 +123,4 @@ def group_aggregate(
     """One named aggregate of one column per group; see :func:`aggregate_expression`."""
     rows = df if keep_null_keys else _drop_null_keys(df, keys)
     expr = aggregate_expression(rows, column, func, order_column=order_column, id_column=id_column)
-    return rows.groupBy(*[col(k) for k in keys]).agg(expr.alias(name))
+    return rows.groupBy(*[nan_as_null(rows, k).alias(k) for k in keys]).agg(expr.alias(name))

@@ -32,11 +32,10 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[col(c) for c in columns])
 
 
-def _comparable(df: DataFrame, column: str) -> Column:
-    c = col(column)
-    if isinstance(df.schema[column].dataType, (T.FloatType, T.DoubleType)):
-        return nan_to_null(c)
-    return c
+def nan_as_null(df: DataFrame, column: str) -> Column:
+    """A column in which NaN counts as missing, like NULL."""
+    is_float = isinstance(df.schema[column].dataType, (T.FloatType, T.DoubleType))
+    return nan_to_null(col(column)) if is_float else col(column)
 
 
 def comparison(df: DataFrame, column: str, operator: str, value) -> Column:
@@ -47,7 +46,7 @@ def comparison(df: DataFrame, column: str, operator: str, value) -> Column:
     """
     if operator not in COMPARISONS:
         raise ValueError(f"Invalid operator {operator!r}; expected one of {COMPARISONS}")
-    c = _comparable(df, column)
+    c = nan_as_null(df, column)
     v = F.lit(value)
     if operator == ">=":
         return c >= v
@@ -105,7 +104,7 @@ def bucket_ranges(
     ``columns_to_keep`` optionally projects the other columns first; the value
     column itself need not be among them.
     """
-    label = bucket_column(_comparable(df, value_column), ranges, labels, default_label)
+    label = bucket_column(nan_as_null(df, value_column), ranges, labels, default_label)
     kept = [col(c) for c in (columns_to_keep if columns_to_keep is not None else df.columns)]
     return df.select(*kept, label.alias(new_column))
 
@@ -202,7 +201,7 @@ def join_tables(
     ``how`` is ``inner``, ``left``, ``right`` or ``outer`` (full); a cartesian
     product is deliberately not offered.  ``on=None`` joins on every column the
     two sides share.  With ``null_safe``
-    (the default) NULL keys match each other; pass ``False`` for SQL rules.
+    (the default) missing keys (NULL or NaN) match each other; pass ``False`` for SQL rules.
     Each key appears once, in its left-hand position (the right key for a right
     join, the coalesced key for a full join); other shared names get the
     suffixes.  ``broadcast_right_rows`` hints a broadcast of the right side once
@@ -216,8 +215,8 @@ def join_tables(
 
     lnames = [f"_l{i}" for i in range(len(left.columns))]
     rnames = [f"_r{i}" for i in range(len(right.columns))]
-    lside = left.select(*[col(c).alias(n) for c, n in zip(left.columns, lnames)])
-    rside = right.select(*[col(c).alias(n) for c, n in zip(right.columns, rnames)])
+    lside = left.select(*[(nan_as_null(left, c) if c in keys else col(c)).alias(n) for c, n in zip(left.columns, lnames)])
+    rside = right.select(*[(nan_as_null(right, c) if c in keys else col(c)).alias(n) for c, n in zip(right.columns, rnames)])
     if broadcast_right_rows is not None:
         rside = broadcast_if_small(rside, broadcast_right_rows)
     lpos = dict(zip(left.columns, lnames))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from rollbook.functions.amounts import DECIMAL_OR_INFINITY_PATTERN
 from rollbook.functions.names import NULL_TOKENS
+from rollbook.functions.times import serial_time
 from rollbook.operators.relational import col
 from rollbook.sources import landing
 
@@ -162,6 +163,11 @@ def read_workbooks(
     if not names:
         return spark.createDataFrame([], T.StructType([]))
     records = landing.scan_workbook_files(files, names, sheet_name=sheet_name, normalize=False).drop("path", "row")
+    types = {f.name: f.dataType.simpleString() for f in schema} if isinstance(schema, T.StructType) else schema or {}
+    for name in [n for n in records.columns if types.get(n) in ("date", "timestamp", "timestamp_ntz")]:
+        # Workbooks hold dates as day numbers.
+        number = col(name).try_cast("double")
+        records = records.withColumn(name, F.when(number.isNotNull(), serial_time(number)).otherwise(col(name)))
     return _typed(records, schema, columns, infer)
 
 

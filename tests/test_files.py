@@ -102,3 +102,9 @@ def test_jobs_from_files_publish_the_golden_reports(spark, folder):
     with_na = publishing.rental_job_from_files(
         spark, "raw_data.csv", "segments.csv", f"{folder}/out/rental_na", base_dir=folder, na_values=keep_na)
     assert ("NA", "1-2", 1, 0, 1) in [tuple(r) for r in with_na.collect()]
+
+
+def test_workbook_day_numbers_become_declared_dates(spark, folder):
+    _write(folder, "d.xlsx", write_workbook(["day", "at"], [[45292, 45292.75], ["2024-03-01", None]]))
+    df = readers.read_workbooks(spark, f"{folder}/d.xlsx", schema={"day": "date", "at": "timestamp_ntz"})
+    assert [tuple(map(str, r)) for r in df.collect()] == [("2024-01-01", "2024-01-01 18:00:00"), ("2024-03-01", "None")]

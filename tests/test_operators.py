@@ -266,3 +266,13 @@ def test_more_aggregate_functions_by_hand(spark):
     assert one("count", keep_null_keys=True) == {"g": 4, "n": 0, None: 1}
     with pytest.raises(ValueError):
         one("mode")
+
+
+def test_nan_is_missing_in_aggregates_and_keys(spark):
+    nan = math.nan
+    df = spark.createDataFrame([(1.0, 2.0), (1.0, nan), (nan, 5.0), (None, 6.0)], "k double, v double")
+    assert rows(group_aggregate(df, ["k"], "s", "v", "sum")) == [(1.0, 2.0)]
+    assert rows(group_aggregate(df, ["k"], "n", "v", "count")) == [(1.0, 1)]
+    assert sorted(rows(group_count(df, ["k"], "n", keep_null_keys=True)), key=str) == [(1.0, 2), (None, 2)]
+    other = spark.createDataFrame([(None, "missing")], "k double, label string")
+    assert sorted(rows(join_tables(df, other, "k"))) == [(None, 5.0, "missing"), (None, 6.0, "missing")]
