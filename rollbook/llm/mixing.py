@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rollbook.llm.common import WORD_PATTERN, stored
+from rollbook.operators.relational import broadcast_if_small
 from rollbook.sources.tables import read_table
 
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -22,6 +23,8 @@ MAX_COPIES = 3
 RANGES = 4096
 # Documents that may be added at the end of a source's order to meet its target.
 CLOSING_ROUNDS = 3
+# Rows about sources are sent to the documents up to this many; more are joined by a shuffle.
+MAX_BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -80,7 +83,8 @@ def sample_copies(docs: DataFrame) -> DataFrame:
         F.max(F.struct("range", "before", "wanted")).alias("last")
     )
     last = last.select("source", F.col("last.range").alias("last_range"), F.col("last.before").alias("before"), F.col("last.wanted").alias("wanted"))
-    placed = ranked.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    last = stored(last, "mix-ranges")
+    placed = ranked.join(broadcast_if_small(last.withColumnRenamed("source", "of"), MAX_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
     # Inside the last range the order is followed document by document.
     inside = F.col("order").isNotNull() & (F.col("range") == F.col("last_range"))
@@ -110,9 +114,11 @@ def close_gaps(left: DataFrame, missing: DataFrame, rounds: int = CLOSING_ROUNDS
     missing, as long as that brings the source closer to its target.
     """
     closing = None
+    missing = stored(missing, "mix-missing")
     for _ in range(rounds):
         offers = left if closing is None else left.join(closing, "row", "left_anti")
-        offers = offers.join(missing.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+        of_source = broadcast_if_small(missing.withColumnRenamed("source", "of"), MAX_BROADCAST_SOURCES)
+        offers = offers.join(of_source, F.col("source").eqNullSafe(F.col("of")))
         offer = F.struct(F.abs(F.col("missing") - F.col("size")).alias("off"), "order", "row", "size", "missing")
         best = offers.groupBy("source").agg(F.min(offer).alias("best")).where("best.off < best.missing")
         best = stored(best.select("source", F.expr("best.missing - best.size AS missing"), "best.row"), "mix-closing")
