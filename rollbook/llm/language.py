@@ -9,8 +9,9 @@ expectation-maximisation.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -80,7 +81,7 @@ class Pieces:
         self.index = pd.Index(self._hash(self._codes(pieces))[-1] if pieces else np.zeros(0, np.uint64))
 
     @staticmethod
-    def _codes(words: list[str]) -> np.ndarray:
+    def _codes(words: Sequence[str]) -> np.ndarray:
         width = max(map(len, words))
         return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
@@ -96,7 +97,7 @@ class Pieces:
             hashes.append(self._step(hashes[-1], column))
         return hashes
 
-    def lattice(self, words: list[str]) -> Lattice:
+    def lattice(self, words: Sequence[str]) -> Lattice:
         codes = self._codes(words)
         n, width = codes.shape
         lengths = (codes > 0).sum(1)
@@ -205,6 +206,14 @@ def train_language_models(labelled: DataFrame, vocabulary: str, train_docs: int
     return models
 
 
+class WordNumbers(dict[str, int]):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class LanguageScorer:
     """Log probability of whole texts under every language."""
 
@@ -214,32 +223,34 @@ class LanguageScorer:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.numbers = WordNumbers()
         self.scores = np.zeros((0, len(self.models.languages)))
 
-    def _learn(self, words: list[str]) -> None:
-        new = sorted(set(words) - self.rows.keys(), key=len)
-        parts = [self.scores]
+    def _score_new_words(self) -> None:
+        """Extend ``scores``, which has a row for each numbered word, to the words met since the last call."""
+        known = len(self.scores)
+        # Words of similar length share a lattice, which is as wide as its longest word.
+        new = sorted(islice(self.numbers.items(), known, None), key=lambda item: len(item[0]))
+        scores = np.concatenate([self.scores, np.empty((len(new), self.scores.shape[1]))])
         for i in range(0, len(new), 5_000):
-            part = new[i : i + 5_000]
-            lattice = self.pieces.lattice(part)
-            chance = forward(lattice, self.models.chances)[lattice.lengths, np.arange(len(part))]
-            parts.append(np.log(np.maximum(chance, 1e-300)))
-        self.rows.update((w, i) for i, w in enumerate(new, len(self.rows)))
-        self.scores = np.concatenate(parts)
+            words, numbers = zip(*new[i : i + 5_000], strict=True)
+            lattice = self.pieces.lattice(words)
+            chance = forward(lattice, self.models.chances)[lattice.lengths, np.arange(len(words))]
+            scores[list(numbers)] = np.log(np.maximum(chance, 1e-300))
+        self.scores = scores
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Most probable language of each text and its posterior probability."""
-        split = [text_words(t) for t in texts]
-        if len(self.rows) > KEPT_WORDS:
+        if len(self.numbers) > KEPT_WORDS:
             self.forget()
-        self._learn([w for words in split for w in words])
+        numbered = [np.array(list(map(self.numbers.__getitem__, text_words(t))), np.int64) for t in texts]
+        self._score_new_words()
         results = []
-        for text, words in zip(texts, split, strict=True):
+        for text, numbers in zip(texts, numbered, strict=True):
             if not self.models.languages or not any(map(str.isalpha, text or "")):
                 results.append(("und", 0.0))
                 continue
-            total = self.models.priors + self.scores[[self.rows[w] for w in words]].sum(0)
+            total = self.models.priors + self.scores[numbers].sum(0)
             odds = np.exp(total - total.max())
             results.append((self.models.languages[int(odds.argmax())], float(1 / odds.sum())))
         return results
