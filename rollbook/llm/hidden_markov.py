@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.common import in_fold, limit_batches, lower_words, stored
-from rollbook.llm.language import groups_by_size
+from rollbook.llm.language import WordNumbers, groups_by_size
 from rollbook.sources.tables import read_table
 
 STATES = 6
@@ -47,11 +47,11 @@ def ending(word: bytes) -> int:
 
 def index_tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """Distinct tokens, the number of each token in order, and tokens per text; every text ends with ``END``."""
-    seen: dict[bytes, int] = {END: 0}
+    seen = WordNumbers({END: 0})
     numbers, lengths = [], []
     for text in texts:
         words = lower_words(text)
-        numbers += [seen.setdefault(w, len(seen)) for w in words]
+        numbers += map(seen.__getitem__, words)
         numbers.append(0)
         lengths.append(len(words) + 1)
     return list(seen), np.array(numbers, np.int64), np.array(lengths, np.int64)
@@ -66,13 +66,11 @@ class HiddenMarkovModel:
     move: np.ndarray
     emit: np.ndarray
 
-    def class_of(self, word: bytes) -> int:
-        own = self.own.get(word_id(word))
+    def class_of(self, word: bytes, number: int) -> int:
+        """Class of a word, given with its id."""
+        own = self.own.get(number)
         return len(self.own) + ending(word) if own is None else own
 
-    def classes(self, words: list[bytes]) -> np.ndarray:
-        return np.array([self.class_of(w) for w in words], np.int64)
-
 
 class WordClasses(dict[bytes, int]):
     """Class of each word under a model; a word is looked up in the model once."""
@@ -82,7 +80,7 @@ class WordClasses(dict[bytes, int]):
         self.model = model
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = self.model.class_of(word)
+        self[word] = found = self.model.class_of(word, word_id(word))
         return found
 
     def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -246,8 +244,9 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         results = []
         for group in groups_by_size(list(docs["text"]), GROUP_CHARS):
             words, numbers, lengths = index_tokens(group)
-            times = np.array([count_of.get(word_id(w), 0) for w in words], float)
-            classes = model.classes(words)
+            ids = list(map(word_id, words))
+            times = np.array([count_of.get(i, 0) for i in ids], float)
+            classes = np.array(list(map(model.class_of, words, ids)), np.int64)
             in_class = np.where(classes < len(own), 0.0, np.log10((times + 1) / class_size[classes]))
             cuts = np.cumsum(lengths) - lengths
             totals = [np.add.reduceat(values[numbers], cuts) for values in ((times > 0).astype(int), np.log10(times + 1), in_class)]

@@ -206,10 +206,10 @@ def train_language_models(labelled: DataFrame, vocabulary: str, train_docs: int
     return models
 
 
-class WordNumbers(dict[str, int]):
+class WordNumbers[Word: (str, bytes)](dict[Word, int]):
     """Numbers words in the order in which they are first looked up."""
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: Word) -> int:
         self[word] = number = len(self)
         return number
 
