@@ -29,7 +29,9 @@ ENDINGS = 512
 WARM_DOCS = 2000
 WARM_ROUNDS = 15
 FULL_ROUNDS = 2
+# Texts are handled in groups of about this many characters, or bytes of encoded classes.
 GROUP_CHARS = 1 << 22
+GROUP_BYTES = 1 << 21
 # Documents are joined with their words' counts in blocks of about this much text.
 BLOCK_BYTES = 16 << 20
 # Distinct words that a task keeps in memory before it passes them on or starts again.
@@ -83,17 +85,11 @@ class WordClasses(dict[bytes, int]):
         self[word] = found = self.model.class_of(word, word_id(word))
         return found
 
-    def tokens(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token in order, and tokens per text; every text ends with ``END``."""
+    def encode(self, text: str | None) -> bytes:
+        """Class of each token in order as 16-bit numbers; every text ends with ``END``."""
         if len(self) > HELD_WORDS:
             self.clear()
-        found, lengths = [], []
-        for text in texts:
-            words = lower_words(text)
-            found += map(self.__getitem__, words)
-            found.append(self[END])
-            lengths.append(len(words) + 1)
-        return np.array(found, np.int64), np.array(lengths, np.int64)
+        return np.array([*map(self.__getitem__, lower_words(text)), self[END]], np.uint16).tobytes()
 
 
 def new_model(own: dict[int, int]) -> HiddenMarkovModel:
@@ -174,20 +170,32 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def learn_round(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -> HiddenMarkovModel:
+def class_sequences(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -> DataFrame:
+    """``classes`` of the tokens of each text, stored so that the rounds need not split the texts again."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        classes = WordClasses(model)
+        for batch in batches:
+            yield pd.DataFrame({"classes": map(classes.encode, batch[text])})
+
+    return stored(docs.select(text).mapInPandas(encode, "classes binary"), "markov-classes")
+
+
+def learn_round(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     """One Baum-Welch round: expected counts of every partition, added up, give the next model."""
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)]
-        classes = WordClasses(model)
         for batch in batches:
-            for group in groups_by_size(list(batch[text]), GROUP_CHARS):
-                for total, part in zip(sums, Sequences(*classes.tokens(group)).counts(model), strict=True):
+            for group in groups_by_size(list(batch["classes"]), GROUP_BYTES):
+                observed = np.frombuffer(b"".join(group), np.uint16).astype(np.int64)
+                lengths = np.array(list(map(len, group)), np.int64) // 2
+                for total, part in zip(sums, Sequences(observed, lengths).counts(model), strict=True):
                     total += part
         flat = np.concatenate([x.ravel() for x in sums])
         yield pd.DataFrame({"place": np.arange(len(flat)), "n": flat})
 
-    rows = docs.select(text).mapInPandas(expect, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = sequences.mapInPandas(expect, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     flat = np.zeros(STATES + STATES**2 + model.emit.size)
     flat[rows["place"]] = rows["n"]
     start, move, emit = np.split(flat, [STATES, STATES + STATES**2])
@@ -217,10 +225,11 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     model = new_model(own)
     n_docs = training.count()
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
-    sample = stored(training.where(draw < min(1.0, WARM_DOCS / max(1, n_docs))).select(text), "markov-sample")
+    sample = training.where(draw < min(1.0, WARM_DOCS / max(1, n_docs)))
     for rows, rounds in ((sample, WARM_ROUNDS), (training, FULL_ROUNDS)):
+        sequences = class_sequences(rows, model, text)
         for _ in range(rounds):
-            model = learn_round(rows, model, text)
+            model = learn_round(sequences, model)
 
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks = int(size // BLOCK_BYTES + 1)

@@ -256,7 +256,7 @@ class LanguageScorer:
         return results
 
 
-def groups_by_size(texts: list[str | None], most: int = GROUP_CHARS) -> Iterator[list[str | None]]:
+def groups_by_size[Text: (str | None, bytes)](texts: list[Text], most: int = GROUP_CHARS) -> Iterator[list[Text]]:
     group, size = [], 0
     for text in texts:
         group.append(text)
