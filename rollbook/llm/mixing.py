@@ -2,12 +2,14 @@
 
 Every document gets an expected number of copies.  The whole copies in it are certain; the
 fraction left over is an inclusion probability.  Documents are ranked by their random odds
-divided by their inclusion odds, and each source takes documents in that order until its
-target is full, so the size of the sample is fixed while each document keeps its own chance.
+divided by their inclusion odds, and each source takes documents in that order, skipping those
+that no longer fit, until its target is full.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,11 +20,8 @@ from rollbook.sources.tables import read_table
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
-# The order of a source is first split into this many ranges; only the range in which the
-# target fills up is then sorted row by row.
+# The order of a source is split into this many ranges, so that many tasks can add up its words.
 RANGES = 4096
-# Documents that may be added at the end of a source's order to meet its target.
-CLOSING_ROUNDS = 3
 # Rows about sources are sent to the documents up to this many; more are joined by a shuffle.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -62,8 +61,7 @@ def sample_copies(docs: DataFrame) -> DataFrame:
     """Add ``copies`` to rows with ``source``, ``size``, ``expected`` copies and a ``draw`` in (0, 1).
 
     Each source takes the fractional parts of ``expected`` as inclusion probabilities and
-    fills the words they add up to.  What the last document would overshoot is
-    filled by :func:`close_gaps`.
+    fills the words they add up to, see :func:`fill_targets`.
     """
     whole = F.floor("expected").cast("long")
     chance = F.col("expected") - F.floor("expected")
@@ -71,60 +69,65 @@ def sample_copies(docs: DataFrame) -> DataFrame:
     ranked = docs.withColumns({"whole": whole, "chance": chance}).withColumn(
         "order", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds / (1 + odds))
     )
-    ranked = ranked.withColumn("range", F.least(F.floor(F.col("order") * RANGES), F.lit(RANGES - 1)).cast("int"))
-
-    by_source = Window.partitionBy("source")
-    ranges = ranked.where(F.col("order").isNotNull()).groupBy("source", "range")
-    ranges = ranges.agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("chance")).alias("wanted"))
-    ranges = ranges.withColumn("wanted", F.sum("wanted").over(by_source)).withColumn(
-        "before", F.sum("words").over(by_source.orderBy("range")) - F.col("words")
-    )
-    last = ranges.where(F.col("before") <= F.col("wanted")).groupBy("source").agg(
-        F.max(F.struct("range", "before", "wanted")).alias("last")
+    # A null source gets a name that no other source can have.
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    offered = ranked.where(F.col("order").isNotNull()).select(
+        name.alias("of"), "row", "size", "chance", F.struct("order", "size", "row").alias("place"),
+        F.least(F.floor(F.col("order") * RANGES), F.lit(RANGES - 1)).cast("int").alias("range"),
     )
-    last = last.select("source", F.col("last.range").alias("last_range"), F.col("last.before").alias("before"), F.col("last.wanted").alias("wanted"))
-    last = stored(last, "mix-ranges")
-    placed = ranked.join(broadcast_if_small(last.withColumnRenamed("source", "of"), MAX_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-
-    # Inside the last range the order is followed document by document.
-    inside = F.col("order").isNotNull() & (F.col("range") == F.col("last_range"))
-    order = Window.partitionBy("source").orderBy("order", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
-    edge = placed.where(inside).withColumn("filled", F.col("before") + F.sum("size").over(order))
-    edge = edge.select("row", "source", "size", "wanted", "filled", (F.col("filled") <= F.col("wanted")).alias("inside"))
-    edge = stored(edge, "mix-edge")
-    missing = edge.groupBy("source").agg(
-        F.max("wanted").alias("wanted"), F.max(F.when(F.col("inside"), F.col("filled"))).alias("filled")
-    )
-    missing = missing.join(last.select(F.col("source").alias("of"), "before"), F.col("source").eqNullSafe(F.col("of")))
-    missing = missing.select("source", (F.col("wanted") - F.coalesce("filled", "before")).alias("missing"))
+    taken = fill_targets(offered).withColumn("taken", F.lit(1))
+    return ranked.join(taken, "row", "left").withColumn("copies", F.col("whole") + F.coalesce("taken", F.lit(0)))
 
-    sampled = F.coalesce("inside", F.col("order").isNotNull() & (F.col("range") < F.col("last_range")), F.lit(False))
-    placed = placed.join(edge.where("inside").select("row", "inside"), "row", "left").withColumn("sampled", sampled)
-    left = placed.where(~F.col("sampled") & F.col("order").isNotNull()).select("row", "source", "size", "order")
-    closing = close_gaps(left, missing)
-    picked = placed.join(closing.withColumn("closing", F.lit(True)), "row", "left")
-    taken = F.col("sampled") | F.coalesce("closing", F.lit(False))
-    return picked.withColumn("copies", F.col("whole") + taken.cast("long"))
 
+def fill_targets(offered: DataFrame) -> DataFrame:
+    """The ``row`` of every document taken when each source is filled in the order of ``place``.
 
-def close_gaps(left: DataFrame, missing: DataFrame, rounds: int = CLOSING_ROUNDS) -> DataFrame:
-    """Rows of ``left`` that fill what each source still misses.
+    A document that does not fit into what its source still misses is skipped.  At the end one
+    more document is taken if it brings the source closer to its target, the one that does so best.
 
-    Each round takes one document per source, the one whose size comes nearest to what is
-    missing, as long as that brings the source closer to its target.
+    A pass follows the order up to the first small document (at most half of what was missing) that
+    no longer fits or the first large one that does.  Less than half is then missing, so the number
+    of passes grows with the logarithm of the sizes only.
     """
-    closing = None
-    missing = stored(missing, "mix-missing")
-    for _ in range(rounds):
-        offers = left if closing is None else left.join(closing, "row", "left_anti")
-        of_source = broadcast_if_small(missing.withColumnRenamed("source", "of"), MAX_BROADCAST_SOURCES)
-        offers = offers.join(of_source, F.col("source").eqNullSafe(F.col("of")))
-        offer = F.struct(F.abs(F.col("missing") - F.col("size")).alias("off"), "order", "row", "size", "missing")
-        best = offers.groupBy("source").agg(F.min(offer).alias("best")).where("best.off < best.missing")
-        best = stored(best.select("source", F.expr("best.missing - best.size AS missing"), "best.row"), "mix-closing")
-        closing = best.select("row") if closing is None else closing.union(best.select("row"))
-        missing = best.select("source", "missing")
-    return closing
+    wanted = offered.groupBy("of").agg(F.round(F.sum(F.col("size") * F.col("chance")), 6).alias("missing"))
+    open_sources = stored(wanted, "mix-missing")
+    left, passes, closed = offered.drop("chance").withColumn("after", F.lit(True)), [], []
+    while True:
+        here = broadcast_if_small(open_sources, MAX_BROADCAST_SOURCES)
+        left = left.where("after").drop("after").join(here, "of").where("size <= missing")
+        left = left.withColumn("small", F.col("size") * 2 <= F.col("missing"))
+        words = F.when(F.col("small"), F.col("size")).otherwise(0)
+        ranges = left.groupBy("of", "range").agg(F.sum(words).alias("words"))
+        earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranges.select("of", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+        order = Window.partitionBy("of", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+        filled = F.col("before") + F.coalesce(F.sum(words).over(order), F.lit(0))
+        left = left.join(ranges, ["of", "range"]).withColumn("filled", filled).drop("before")
+        left = stored(left.withColumn("fits", F.col("filled") + F.col("size") <= F.col("missing")).drop("missing"), "mix-pass")
+
+        stop = F.min(F.when(F.col("small") != F.col("fits"), F.struct("place", "filled", "fits"))).alias("stop")
+        stops = left.groupBy("of").agg(stop, F.sum(F.when(F.col("small"), F.col("size")).otherwise(0)).alias("all_small"))
+        used = F.when(F.col("stop").isNull(), F.coalesce("all_small", F.lit(0))).otherwise(
+            F.col("stop.filled") + F.when(F.col("stop.fits"), F.col("stop.place.size")).otherwise(0)
+        )
+        state = stored(open_sources.join(stops, "of", "left").select("of", (F.col("missing") - used).alias("missing"), "stop"), "mix-missing")
+        closed.append(state.where("stop IS NULL").select("of", "missing"))
+        open_sources = state.where("stop IS NOT NULL").select("of", "missing")
+
+        reached = left.join(broadcast_if_small(state.select("of", "stop"), MAX_BROADCAST_SOURCES), "of")
+        at_stop = F.col("place") == F.col("stop.place")
+        before = F.col("stop").isNull() | (F.col("place") < F.col("stop.place"))
+        passes.append(reached.where((F.col("small") & before) | (F.col("fits") & at_stop)).select("row"))
+        if open_sources.isEmpty():
+            break
+        left = reached.withColumn("after", F.col("place") > F.col("stop.place")).where("stop IS NOT NULL")
+        left = left.select("of", "row", "size", "place", "range", "after")
+
+    taken = stored(reduce(DataFrame.union, passes), "mix-taken")
+    missing = broadcast_if_small(stored(reduce(DataFrame.union, closed), "mix-missing"), MAX_BROADCAST_SOURCES)
+    closer = offered.join(missing, "of").where("size < 2 * missing").join(taken, "row", "left_anti")
+    last = closer.groupBy("of").agg(F.min(F.struct("size", "place", "row")).alias("last"))
+    return taken.union(last.select("last.row"))
 
 
 def mix_sources(
