@@ -1,8 +1,9 @@
 """Reply order of conversations from the passages that messages quote.
 
-Lines that begin with ``>`` are quotes, one mark per level.  Each quoted passage is hashed after
-normalisation and linked to the latest earlier message that has the same text of its own.  The
-result has every message without its quotes, what it replies to, and its thread.
+Lines that begin with ``>`` are quotes, one mark per level.  Passages, their paragraphs and their
+lines are hashed after normalisation, and each piece of a quote is linked to the latest earlier
+message that has the same piece in its own text.  The result has every message without its
+quotes, what it replies to, and its thread.
 """
 
 from __future__ import annotations
@@ -16,10 +17,22 @@ from rollbook.llm.common import stored
 QUOTE_MARKS = r"^((?:>[ \t]?)*+)"
 
 
-def passage_hash(text: Column) -> Column:
-    """Hash of a passage in lower case with white space collapsed; null for a blank passage."""
-    plain = F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
-    return F.when(plain != "", F.xxhash64(plain, F.reverse(plain)))
+def passage_pieces(text: Column) -> Column:
+    """A passage, its paragraphs and its lines without blank ones: structs of hash, number of characters and ``whole``.
+
+    They are hashed in lower case with white space collapsed.
+    """
+    none = F.array().cast("array<string>")
+    paragraphs = F.when(F.regexp_like(text, F.lit(r"\n\s*\n")), F.split(text, r"\n\s*\n")).otherwise(none)
+    lines = F.when(F.contains(text, F.lit("\n")), F.split(text, "\n")).otherwise(none)
+    plain = F.transform(
+        F.concat(F.array(text), paragraphs, lines),
+        lambda part, i: F.struct(F.trim(F.lower(F.regexp_replace(part, r"\s+", " "))).alias("text"), (i == 0).alias("whole")),
+    )
+    return F.transform(
+        F.filter(plain, lambda part: part["text"] != ""),
+        lambda part: F.struct(F.xxhash64(part["text"], F.reverse(part["text"])).alias("hash"), F.char_length(part["text"]).alias("chars"), part["whole"].alias("whole")),
+    )
 
 
 def split_quotes(messages: DataFrame) -> DataFrame:
@@ -53,18 +66,22 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", order: s
     )
     keyed = base.select("row", F.col(conversation).alias("conv"), F.col(order).cast("long").alias("turn"), F.col(text).alias("text"))
     passages = stored(split_quotes(keyed), "message-passages")
-    placed = passages.withColumn("hash", passage_hash(F.col("text"))).join(keyed.drop("text"), "row")
     own = passages.where("level = 0").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("passage", "text"))).alias("own"))
     own = own.select("row", F.trim(F.array_join("own.text", "\n"), F.lit("\n")).alias("own_text"))
 
-    # A quote takes the last message before its own in which the same passage is not quoted.
+    # A piece of a quote takes the last message before its own in which the same piece is not quoted.
+    pieces = passages.select("row", "passage", "level", F.explode(passage_pieces(F.col("text"))).alias("piece"))
+    pieces = pieces.select("row", "passage", "level", "piece.*").join(keyed.drop("text"), "row").where("conv IS NOT NULL AND turn IS NOT NULL")
     earlier = Window.partitionBy("conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    sources = placed.where("hash IS NOT NULL AND conv IS NOT NULL AND turn IS NOT NULL")
-    sources = sources.withColumn("source", F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier))
-    quotes = sources.where("level > 0").groupBy("row").agg(
+    pieces = pieces.withColumn("source", F.last(F.when(F.col("level") == 0, F.col("turn")), ignorenulls=True).over(earlier))
+
+    # A quote comes from the message that has all of it, or else the most of it.
+    sources = pieces.where("level > 0").groupBy("row", "passage", "level", "source").agg(F.max("whole").alias("whole"), F.sum("chars").alias("chars"))
+    best = F.max(F.when(F.col("source").isNotNull(), F.struct("whole", "chars", "source")))["source"]
+    quotes = sources.groupBy("row", "passage", "level").agg(best.alias("source")).groupBy("row").agg(
         F.max(F.when(F.col("level") == 1, F.col("source"))).alias("reply_to"), F.count("*").alias("n_quotes"), F.count("source").alias("n_linked")
     )
-    linked = keyed.select("row", "conv", "turn").join(quotes, "row", "left")
+    linked = stored(keyed.select("row", "conv", "turn").join(quotes, "row", "left"), "message-links")
     threads = reply_threads(linked.where("conv IS NOT NULL AND turn IS NOT NULL"))
     joined = base.drop(text).join(own, "row", "left").join(linked.drop("conv", "turn"), "row", "left")
     joined = joined.join(threads, F.col(conversation).eqNullSafe(F.col("conv")) & F.col(order).eqNullSafe(F.col("at")), "left")
