@@ -25,9 +25,11 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 # Digits with single spaces or hyphens between them, 14 to 19 in all and none before or after.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-# A word with a digit; its context is the two words before it on the same line.
-IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S{4,}"
-CONTEXT = r"(\S++[ \t]++\S++)[ \t]++$"
+# A word with a digit.  Its context is the two words before it on the same line, or the only one with
+# the line break before that; words with digits are all alike there.
+IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+CONTEXT = r"((?:\n[ \t]*+|\S++[ \t]++)\S++)[ \t]++$"
+NUMBER = r"[^\s0-9]*+[0-9]\S*+"
 CONTEXT_CHARS = 80
 
 ROUNDS = 3
@@ -36,7 +38,10 @@ MIN_TRUST = 0.8
 
 
 def find_spans(text: Column, pattern: str) -> Column:
-    """Every match of a pattern with its position: structs of start, end (code points), value and the text before it."""
+    """Every match of a pattern with its position: structs of start, end (code points), value and the text before it.
+
+    The text before a match may hold earlier matches; a line break stands before the whole text.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -46,7 +51,11 @@ def find_spans(text: Column, pattern: str) -> Column:
     def add(found: Column, step: Column) -> Column:
         start = found["end"] + F.char_length(step["gap"])
         end = start + F.char_length(step["value"])
-        new = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), F.right(step["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
+        # The last match and what stood before it, followed by the gap, are the text before this one.
+        last = F.element_at(found["spans"], -1)
+        passed = F.when(F.size(found["spans"]) > 0, F.concat(last["before"], last["value"])).otherwise("\n")
+        before = F.right(F.concat(passed, step["gap"]), F.lit(CONTEXT_CHARS))
+        new = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("end"), F.concat(found["spans"], F.array(new.cast(span))).alias("spans"))
 
     all_spans = F.aggregate(steps, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
@@ -120,7 +129,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.filter("__words", lambda w: ~F.exists("__known", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     words = F.transform(words, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"), w["before"].alias("before"), F.lit(False).alias("seed")))
     mentions = scanned.select("__row", F.explode(F.concat(known, F.coalesce(words, F.array()))).alias("m")).select("__row", "m.*")
-    mentions = mentions.withColumn("pattern", F.lower(F.regexp_extract("before", CONTEXT, 1))).where("pattern != ''")
+    context = F.regexp_replace(F.lower(F.regexp_extract("before", CONTEXT, 1)), r"\n[ \t]+", "\n")
+    mentions = mentions.withColumn("pattern", F.regexp_replace(context, NUMBER, "0")).where("pattern != ''")
     found = mentions.where("NOT seed").join(trusted_patterns(mentions), "pattern")
     found = found.groupBy("__row").agg(F.collect_list(F.struct("start", F.lit(4).alias("rank"), "end")).alias("__new"))
 
