@@ -2,7 +2,7 @@
 
 Addresses and numbers of known formats are the seeds.  The words in front of them become patterns;
 a pattern is trusted by the share of seeds among what follows it, and what follows trusted
-patterns is trusted in turn.  After a few rounds, identifiers of unknown format behind
+patterns counts as a seed for others.  After a few rounds, identifiers of unknown format behind
 trusted patterns are reported too.  Everything runs as DataFrame operations.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.common import count_of, joined_spans, stored
+from rollbook.operators.relational import broadcast_if_small
 from rollbook.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -35,6 +36,8 @@ CONTEXT_CHARS = 80
 ROUNDS = 3
 MIN_SEEDS = 3
 MIN_TRUST = 0.8
+# Patterns and values are sent to all tasks up to this many; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -93,20 +96,26 @@ def known_spans(text: Column) -> Column:
 def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS, min_trust: float = MIN_TRUST) -> DataFrame:
     """Contexts (``pattern``) that personal data follows, from ``pattern``, ``value`` and ``seed`` rows.
 
-    In each round a pattern's trust is the mean trust of the values behind it, and an unknown value is
-    trusted as much as its best pattern; seeds keep full trust.  Only patterns in front of
-    ``min_seeds`` or more different seeds can be trusted, so one chance neighbour proves nothing.
+    A pattern's trust is the mean score of the different values behind it.  Seeds score 1; any other value
+    scores the share of trusted patterns among its other patterns, so no pattern vouches for
+    itself and what one round finds leads to new patterns in the next.  Only patterns whose
+    values score ``min_seeds`` or more in all can be trusted, so one chance neighbour proves nothing.
     """
     pairs = mentions.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     pairs = stored(pairs, "context-pairs")
-    trusted = pairs.withColumn("trust", F.col("seed"))
+    scored = pairs.withColumn("score", F.col("seed"))
     for last in [False] * (rounds - 1) + [True]:
-        patterns = trusted.groupBy("pattern").agg(F.avg("trust").alias("pattern_trust"), F.sum("seed").alias("seeds"))
-        patterns = patterns.where(F.col("seeds") >= min_seeds)
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("trust"), F.sum("score").alias("seeds"))
+        trusted = patterns.where((F.col("seeds") >= min_seeds) & (F.col("trust") >= min_trust)).select("pattern")
+        trusted = stored(trusted, "trusted-patterns")
         if last:
-            return patterns.where(F.col("pattern_trust") >= min_trust).select("pattern")
-        values = pairs.join(patterns, "pattern").groupBy("value").agg(F.max("pattern_trust").alias("best"))
-        trusted = pairs.join(values, "value", "left").withColumn("trust", F.greatest("seed", F.coalesce("best", F.lit(0.0))))
+            return trusted
+        known = broadcast_if_small(trusted.withColumn("known", F.lit(1)), MAX_BROADCAST_ROWS)
+        marked = pairs.join(known, "pattern", "left").withColumn("known", F.coalesce("known", F.lit(0)))
+        values = marked.groupBy("value").agg(F.count("*").alias("n"), F.sum("known").alias("n_known")).where("n > 1 AND n_known > 0")
+        others = (F.col("n_known") - F.col("known")) / (F.col("n") - 1)
+        values = broadcast_if_small(stored(values, "context-values"), MAX_BROADCAST_ROWS)
+        scored = marked.join(values, "value", "left").withColumn("score", F.greatest("seed", F.coalesce(others, F.lit(0.0))))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
