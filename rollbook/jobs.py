@@ -276,8 +276,13 @@ def rental_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What each landing file gives (format, records, header fields, table) or why it is refused."""
-    return landing_jobs.ingest_landing_files(_files(spark, folder))
+    """Every landing file loaded as a named table, and what each gave (format, records, header fields, table)."""
+    return landing_jobs.ingest_landing_files(_files(spark, folder), fresh_folder(spark, "landing-records"))
+
+
+def partner_rental_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Rental exports of partner companies in their own formats and dialects as one table."""
+    return landing_jobs.partner_rental_intake(read_table(spark, folder, "partner_files"), fresh_folder(spark, "partner-rentals"))
 
 
 def infer_landing_csv_types(spark: SparkSession, folder: str) -> DataFrame:

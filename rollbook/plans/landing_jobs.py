@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.functions.amounts import DECIMAL_OR_INFINITY_PATTERN
+from rollbook.functions.amounts import parse_amount
 from rollbook.operators.relational import col, union_by_name
 from rollbook.plans import billing, rental
 from rollbook.sources import landing
-from rollbook.sources.files import BOOLEAN_WORDS, INTEGER_PATTERN
 
 RENTAL_FOLDER = "landing/rentals/"
 BILLING_FOLDER = "landing/billing/"
@@ -101,9 +100,48 @@ def rental_report_from_files(files: DataFrame) -> DataFrame:
     return rental.rental_report(rentals, segment_lookup_from_file(files))
 
 
-def ingest_landing_files(files: DataFrame) -> DataFrame:
-    """One row per landing file: reader format or 'rejected', records, header fields, table name."""
-    return landing.ingest_report(files)
+def ingest_landing_files(files: DataFrame, folder: str) -> DataFrame:
+    """Load every landing file as a named table and report what each gave.
+
+    Files are decoded once, into ``folder``, and each can then be queried with SQL as a view under its
+    table name (see :func:`rollbook.sources.landing.named_tables`).  The report has one row per
+    file: reader format or 'rejected', records, header fields and table name.  What was refused, and
+    why, stays in the stored table: :func:`rollbook.sources.landing.refusals`.
+    """
+    stored = landing.store_records(files, folder)
+    for name, table in landing.named_tables(stored):
+        table.createOrReplaceTempView(f"`{name}`")
+    return landing.ingest_report(stored)
+
+
+ACCEPTED, REFUSED = "accepted", "refused"
+
+
+def partner_rental_intake(files: DataFrame, folder: str) -> DataFrame:
+    """Rental exports of partner companies as one table, whatever their format.
+
+    Each CSV file is read in its own dialect: the columns ``separator``, ``encoding`` and ``null_tokens`` of
+    ``files``.  All files are decoded in one pass and written under ``folder``, the records
+    apart from the files that gave none (:func:`refused_partner_files`).  Returned are the stored records with
+    the day of rental start and the amount as a number.
+    """
+    columns = (rental.MARKET_PLACE, rental.SITE, rental.PRODUCT, rental.START, rental.PAYMENT)
+    united = landing.unite_files(files, columns, days=[rental.START])
+    amount = parse_amount(col(rental.PAYMENT)).alias("amount")
+    outcome = F.when(F.col("refusal").isNull(), ACCEPTED).otherwise(REFUSED).alias("outcome")
+    intake = united.select("path", "record", *map(col, columns[:-1]), amount, "refusal", outcome)
+    intake.write.partitionBy("outcome").parquet(folder)
+    return _intake(files.sparkSession, folder, intake.schema, ACCEPTED).drop("refusal")
+
+
+def refused_partner_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``refusal`` of each file that an intake into ``folder`` could not read."""
+    schema = T.StructType.fromDDL("path string, refusal string, outcome string")
+    return _intake(spark, folder, schema, REFUSED)
+
+
+def _intake(spark: SparkSession, folder: str, schema: T.StructType, outcome: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).where(F.col("outcome") == outcome).drop("outcome")
 
 
 def header_normalization_check(tables: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
@@ -121,40 +159,14 @@ def header_normalization_check(tables: Mapping[str, DataFrame], files: DataFrame
     columns = table_columns.unionByName(file_columns)
     normalised = F.regexp_replace(F.col("raw_name"), "[ /]", "_")
     named = columns.select("source", "position", "raw_name", normalised.alias("name"))
-    clashes = (
-        named.groupBy(F.col("source").alias("_source"), F.lower(F.col("name")).alias("_folded"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-    )
-    matches = (F.col("source") == F.col("_source")) & (F.lower(F.col("name")) == F.col("_folded"))
-    joined = named.join(clashes, matches, "left")
-    return joined.select("source", "position", "raw_name", "name", F.col("_n").isNotNull().alias("collides"))
+    same_name = Window.partitionBy("source", F.lower("name"))
+    return named.withColumn("collides", F.count("*").over(same_name) > 1)
 
 
 def infer_landing_csv_types(files: DataFrame) -> DataFrame:
     """Inferred type of every column of every landing CSV: bigint, double, boolean or string.
 
-    One aggregate over the fields in long form: a column is the narrowest type
-    all of its non-null fields fit; without any non-null field it is double.
+    A column has the narrowest type all of its non-null fields fit; without any non-null
+    field it is double.
     """
-    cells = landing.csv_cells(landing.in_folder(files, "", ["csv"]))
-    v = F.col("value")
-    present = v.isNotNull()
-    fits_bigint = v.rlike(INTEGER_PATTERN) & v.try_cast(T.LongType()).isNotNull()
-    fits_double = v.rlike(DECIMAL_OR_INFINITY_PATTERN)
-    fits_boolean = v.isin(list(BOOLEAN_WORDS))
-    per_column = cells.groupBy("path", "position", "column").agg(
-        F.count(v).alias("_n"),
-        F.bool_and(F.when(present, fits_bigint)).alias("_bigint"),
-        F.bool_and(F.when(present, fits_double)).alias("_double"),
-        F.bool_and(F.when(present, fits_boolean)).alias("_boolean"),
-    )
-    inferred = (
-        F.when(F.col("_n") == 0, F.lit("double"))
-        .when(F.col("_bigint"), F.lit("bigint"))
-        .when(F.col("_double"), F.lit("double"))
-        .when(F.col("_boolean"), F.lit("boolean"))
-        .otherwise(F.lit("string"))
-    )
-    return per_column.select("path", "column", inferred.alias("inferred_type"))
-
+    return landing.csv_column_types(landing.in_folder(files, "", ["csv"]))

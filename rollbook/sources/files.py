@@ -27,9 +27,9 @@ from rollbook.functions.names import NULL_TOKENS
 from rollbook.functions.times import serial_time
 from rollbook.operators.relational import col
 from rollbook.sources import landing
+from rollbook.sources.landing import BOOLEAN_WORDS, INTEGER_PATTERN
+from rollbook.sources.raw_files import check_readable
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-BOOLEAN_WORDS = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 
 def _join(base_dir: str | None, name: str) -> str:
@@ -154,41 +154,52 @@ def read_workbooks(
     """Records of one sheet (the first, or ``sheet_name``) of every workbook at ``path``.
 
     The columns are those of all header rows, in the order in which they first
-    appear by path; a workbook without a column has nulls there.
+    appear by path; a workbook without a column has nulls there.  A column whose cells are all
+    dates is a date column, or a timestamp when some have a clock time; beside other values dates
+    are text.  A declared date column also reads plain numbers as day numbers.
     """
     files = spark.read.format("binaryFile").load(path)
     files = files.select("path", "content")
-    headers = landing.file_headers(files, sheet_name=sheet_name).groupBy("raw_name")
-    names = [h["raw_name"] for h in headers.agg(F.min(F.struct("path", "position")).alias("first")).orderBy("first").collect()]
-    if not names:
+    inferring = schema is None and infer
+    headers = landing.sheet_columns(files, sheet_name=sheet_name) if inferring else landing.file_headers(files, sheet_name=sheet_name).withColumn("kind", F.lit(None))
+    kinds = [F.bool_or(F.col("kind") == k).alias(k) for k in ("text", "timestamp_ntz", "date")]
+    found = headers.groupBy("raw_name").agg(F.min(F.struct("path", "position")).alias("first"), *kinds).orderBy("first").collect()
+    if not found:
         return spark.createDataFrame([], T.StructType([]))
+    names = [row["raw_name"] for row in found]
     records = landing.scan_workbook_files(files, names, sheet_name=sheet_name, normalize=False).drop("path", "row")
+    if inferring:
+        dates = {row["raw_name"]: "timestamp_ntz" if row["timestamp_ntz"] else "date" for row in found if not row["text"] and (row["date"] or row["timestamp_ntz"])}
+        return _typed(apply_types(records, dates), schema, columns, infer)
     types = {f.name: f.dataType.simpleString() for f in schema} if isinstance(schema, T.StructType) else schema or {}
     for name in [n for n in records.columns if types.get(n) in ("date", "timestamp", "timestamp_ntz")]:
-        # Workbooks hold dates as day numbers.
         number = col(name).try_cast("double")
         records = records.withColumn(name, F.when(number.isNotNull(), serial_time(number)).otherwise(col(name)))
     return _typed(records, schema, columns, infer)
 
 
+def read_parquet(spark: SparkSession, path: str, *, columns: Sequence[str] | None = None) -> DataFrame:
+    """A Parquet table, or only some of its columns."""
+    df = spark.read.parquet(path)
+    return df.select(*[col(c) for c in columns]) if columns else df
+
+
 def read_file(spark: SparkSession, path: str, *, base_dir: str | None = None, **options) -> DataFrame:
     """Read ``path`` with the reader its lower-cased last suffix names.
 
-    Raises :class:`~rollbook.sources.landing.RejectedFileError` (a
+    Raises :class:`~rollbook.sources.raw_files.RejectedFileError` (a
     ``ValueError``) naming the file for any other suffix.  CSV options:
     ``sep``, ``encoding``, ``header``, ``multiline``, ``na_values``, ``schema``,
     ``columns``, ``infer``; workbook options: ``sheet_name``, ``schema``,
-    ``columns``, ``infer``; Parquet: ``columns``.
+    ``columns``, ``infer``; Parquet: ``columns``.  An option that the file's reader doesn't know is an error.
     """
     full = _join(base_dir, path)
-    fmt = landing.check_readable(path)
+    fmt = check_readable(path)
     if fmt == "csv":
         return read_csv(spark, full, **options)
     if fmt == "xlsx":
         return read_workbooks(spark, full, **options)
-    df = spark.read.parquet(full)
-    columns = options.get("columns")
-    return df.select(*[col(c) for c in columns]) if columns else df
+    return read_parquet(spark, full, **options)
 
 
 def load_files(
@@ -207,7 +218,7 @@ def load_files(
         raise ValueError(f"unknown reader options: {', '.join(sorted(unknown))}")
     tables = {}
     for name in names:
-        fmt = landing.check_readable(name)
+        fmt = check_readable(name)
         allowed = readers.get(fmt, {"columns"})
         tables[name] = read_file(spark, name, base_dir=base_dir, **{k: v for k, v in options.items() if k in allowed})
     if register_views:

@@ -12,7 +12,7 @@ import pytest
 from rollbook.plans import billing
 from rollbook.session import fresh_folder
 from rollbook.sources import files as readers
-from rollbook.sources.landing import RejectedFileError
+from rollbook.sources.raw_files import RejectedFileError
 from rollbook.sources.workbooks import write_workbook
 
 

@@ -13,7 +13,7 @@ import pytest
 
 from rollbook.functions.names import NULL_TOKENS
 from rollbook.plans import billing, landing_jobs, rental
-from rollbook.sources import landing
+from rollbook.sources import landing, raw_files
 from rollbook.session import fresh_folder
 from rollbook.sources.workbooks import first_sheet_table, plain_number, write_workbook
 
@@ -120,7 +120,7 @@ def test_suffix_rule_and_ingest_report(spark):
         "landing/broken.xlsx": b"not a zip",
         "landing/latin1.csv": "a\ncaf\xe9\n".encode("latin-1"),
     })
-    got = {r["path"]: tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files).collect()}
+    got = {r["path"]: tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files, fresh_folder(spark, "t-ingest")).collect()}
     assert got["landing/a.csv"] == ("csv", 2, 2, "a")
     assert got["landing/b.CSV"] == ("csv", 1, 1, "b")
     assert got["landing/f.xlsx"] == ("xlsx", 2, 2, "f")
@@ -128,8 +128,8 @@ def test_suffix_rule_and_ingest_report(spark):
     assert got["landing/latin1.csv"] == ("csv", None, None, "latin1")
     for p in ["landing/c.csv.gz", "landing/d.xls", "landing/e.txt", "landing/noext"]:
         assert got[p] == ("rejected", None, None, None)
-    with pytest.raises(landing.RejectedFileError, match="c.csv.gz"):
-        landing.check_readable("landing/c.csv.gz")
+    with pytest.raises(raw_files.RejectedFileError, match="c.csv.gz"):
+        raw_files.check_readable("landing/c.csv.gz")
 
 
 def test_named_tables_and_refusals(spark):
@@ -222,7 +222,7 @@ def test_parquet_landing_file_is_read(spark):
     buf = io.BytesIO()
     pq.write_table(pa.table({"a": [1, 2, None], "b": ["x", "y", "z"]}), buf)
     files = files_frame(spark, {"landing/p.parquet": buf.getvalue()})
-    got = [tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files).collect()]
+    got = [tuple(r)[1:] for r in landing_jobs.ingest_landing_files(files, fresh_folder(spark, "t-ingest")).collect()]
     assert got == [("parquet", 3, 2, "p")]
     tables, refused = landing.load_named_tables(files, register_views=False)
     assert refused == []
