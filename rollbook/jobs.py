@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.plans import billing, billing_checks, landing_jobs, publishing, rental, rental_checks
+from rollbook.plans import bill_loading, billing, billing_checks, landing_jobs, publishing, rental, rental_checks, rental_prices
 from rollbook.plans.quality import amount_quality_profile as _amount_quality_profile
 from rollbook.session import fresh_folder, report_root
 from rollbook.sources.tables import read_table
@@ -239,6 +239,11 @@ def amount_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _amount_quality_profile(read_table(spark, folder, "rental_units"), _bills(spark, folder))
 
 
+def segment_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price level of the same products per segment, chained from 100."""
+    return rental_prices.segment_price_index(_rentals(spark, folder), _segments(spark, folder))
+
+
 # Landing folder
 def scan_rental_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the rental CSV exports in the landing folder."""
@@ -296,6 +301,17 @@ def header_normalization_check(spark: SparkSession, folder: str) -> DataFrame:
     return landing_jobs.header_normalization_check(tables, _files(spark, folder))
 
 
+# Loading and following bills
+def validated_bills_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills loaded into a clean table and a quarantine; returns the quarantine with every fault."""
+    return bill_loading.validated_bills_load(_bills(spark, folder), _ages(spark, folder), fresh_folder(spark, "bills"))
+
+
+def report_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the billing report from one published version to the next as bills arrived."""
+    return bill_loading.report_version_changes(_bills(spark, folder), _ages(spark, folder), fresh_folder(spark, "report-versions"))
+
+
 # Publishing
 def billing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Billing report published as a new version plus latest, read back in report order."""

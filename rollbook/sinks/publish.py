@@ -1,14 +1,15 @@
-"""Publishing a report as immutable timestamped versions plus a replaceable latest snapshot.
+"""Publishing a report as immutable timestamped versions and a latest snapshot.
 
 Layout under one output root per report::
 
     <root>/versions/v_YYYYmmdd_HHMMSS[_n]/   one Parquet table per publish, never rewritten
-    <root>/latest/                          a copy of the newest version
+    <root>/latest/v_YYYYmmdd_HHMMSS[_n]      an empty file for each version that was made latest
 
 A publish writes its version first (refusing to overwrite an existing one) and
-only then replaces ``latest`` from that version, so a stop between the two steps
-loses nothing: :func:`rebuild_latest` copies the newest version again.  Version
-names use UTC time to the second from an injectable clock; a name that already
+only then makes it the latest by creating the empty file, in one step on any file system.
+Latest is the newest version that has one, so readers always find a whole snapshot,
+and a stop between the two steps loses nothing: :func:`rebuild_latest` makes the newest version
+latest.  Version names use UTC time to the second from an injectable clock; a name that already
 exists gets a numeric suffix.  Row order is kept in a hidden position column
 and restored on reading.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,28 +42,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def _in_order(names: Iterable[str]) -> list[str]:
+    """Version names, oldest first (time, then suffix); other names are left out."""
+    found = [(m.group(1), int(m.group(2) or 0), name) for name in names if (m := _VERSION_NAME.match(name))]
+    return [name for _, _, name in sorted(found)]
+
+
+def _entries(spark: SparkSession, folder: str) -> list:
+    """Status of every file and folder in ``folder``; none when it doesn't exist."""
+    fs, p = _fs(spark, folder)
+    return list(fs.listStatus(p)) if fs.exists(p) else []
+
+
 def list_versions(spark: SparkSession, root: str) -> list[str]:
-    """Names of the completely written versions under ``root``, oldest first (time, then suffix)."""
-    fs, p = _fs(spark, f"{root}/{VERSIONS}")
-    if not fs.exists(p):
-        return []
+    """Names of the completely written versions under ``root``, oldest first."""
+    fs, _ = _fs(spark, root)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    folders = [s.getPath() for s in fs.listStatus(p) if s.isDirectory()]
-    names = [folder.getName() for folder in folders if fs.exists(jvm_path(folder, "_SUCCESS"))]
-    keyed = []
-    for name in names:
-        m = _VERSION_NAME.match(name)
-        if m:
-            keyed.append(((m.group(1), int(m.group(2) or 0)), name))
-    return [name for _, name in sorted(keyed)]
+    folders = [s.getPath() for s in _entries(spark, f"{root}/{VERSIONS}") if s.isDirectory()]
+    return _in_order(folder.getName() for folder in folders if fs.exists(jvm_path(folder, "_SUCCESS")))
 
 
-def version_path(root: str, name: str) -> str:
-    return f"{root}/{VERSIONS}/{name}"
+def latest_version(spark: SparkSession, root: str) -> str:
+    """Name of the version that is the latest snapshot."""
+    published = _in_order(s.getPath().getName() for s in _entries(spark, f"{root}/{LATEST}"))
+    if not published:
+        raise FileNotFoundError(f"nothing is published under {root!r}")
+    return published[-1]
 
 
-def latest_path(root: str) -> str:
-    return f"{root}/{LATEST}"
+def version_path(root: str, name: str) -> str:
+    return f"{root}/{VERSIONS}/{name}"
 
 
 def _with_position(df: DataFrame) -> DataFrame:
@@ -81,9 +90,13 @@ def _already_exists(err: AnalysisException) -> bool:
     return (condition() if condition else None) == "PATH_ALREADY_EXISTS" or "already exists" in str(err)
 
 
-def write_version(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now) -> str:
+def write_version(
+    df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now, partition_by: Sequence[str] = ()
+) -> str:
     """Write ``df`` as a new immutable version and return its name.
 
+    With ``partition_by`` the rows are stored apart by these columns and keep no order.
+
     The name is ``v_`` plus the clock's UTC time to the second; when it exists,
     ``_1``, ``_2``... is appended.  The write itself refuses to overwrite, so a
     publisher that loses a race for a name moves on to the next suffix instead
@@ -97,34 +110,36 @@ def write_version(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime]
         if name in taken:
             continue
         try:
-            _with_position(df).write.mode("errorifexists").parquet(version_path(root, name))
+            rows = df if partition_by else _with_position(df)
+            rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(version_path(root, name))
             return name
         except AnalysisException as err:
             if not _already_exists(err):
                 raise
 
 
-def replace_latest(spark: SparkSession, root: str, name: str) -> None:
-    """Replace ``latest`` with the rows of version ``name``."""
-    spark.read.parquet(version_path(root, name)).write.mode("overwrite").parquet(latest_path(root))
+def make_latest(spark: SparkSession, root: str, name: str) -> None:
+    """Make version ``name`` the latest snapshot, unless a newer one already is."""
+    fs, p = _fs(spark, f"{root}/{LATEST}/{name}")
+    fs.create(p, True).close()
 
 
-def publish(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now) -> str:
-    """Write a new version, then replace latest from it; returns the version name."""
-    name = write_version(df, root, clock=clock)
-    replace_latest(df.sparkSession, root, name)
+def publish(df: DataFrame, root: str, *, clock: Callable[[], dt.datetime] = utc_now, partition_by: Sequence[str] = ()) -> str:
+    """Write a new version, then make it the latest; returns the version name."""
+    name = write_version(df, root, clock=clock, partition_by=partition_by)
+    make_latest(df.sparkSession, root, name)
     return name
 
 
 def rebuild_latest(spark: SparkSession, root: str) -> str:
-    """Make latest equal to the newest version again (after a publish stopped midway).
+    """Make the newest version the latest again (after a publish stopped midway).
 
     Versions are left untouched and running it twice changes nothing.
     """
     versions = list_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no versions under {root!r}")
-    replace_latest(spark, root, versions[-1])
+    make_latest(spark, root, versions[-1])
     return versions[-1]
 
 
@@ -135,7 +150,7 @@ def read_version(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the latest snapshot in the order they were published."""
-    return _ordered(spark.read.parquet(latest_path(root)))
+    return read_version(spark, root, latest_version(spark, root))
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -145,7 +160,7 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
 
 def version_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per version: its order, stored rows and whether it equals latest (order ignored)."""
-    latest = spark.read.parquet(latest_path(root)).drop(POSITION)
+    latest = spark.read.parquet(version_path(root, latest_version(spark, root))).drop(POSITION)
     rows = []
     for order, name in enumerate(list_versions(spark, root), start=1):
         version = spark.read.parquet(version_path(root, name)).drop(POSITION)
