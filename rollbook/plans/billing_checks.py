@@ -2,8 +2,8 @@
 
 Per-province amount statistics, per-hospital extremes, repeat patients, the
 fate of every bill in the billing report, and the natural join to the age
-lookup.  Exact statistics use Spark's mergeable aggregates (moments, exact
-percentiles over a value-count map); the approximate ones use fixed-size
+lookup.  Exact moments use Spark's mergeable aggregates and exact quantiles are selected
+among the values near them; the approximate ones use fixed-size
 sketches so they stay cheap on the full billing history.
 """
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import require_columns
-from rollbook.operators.aggregate import adjusted_skew, aggregate_expression, group_count, sample_sem
+from rollbook.operators.aggregate import adjusted_skew, group_count, sample_sem
+from rollbook.operators.quantiles import exact_quantiles, quantile_brackets, select_quantiles, value_counts
 from rollbook.operators.relational import col, join_tables
 from rollbook.plans.billing import (
     AGE_ID,
@@ -41,43 +42,45 @@ def bills_per_patient(bills: DataFrame) -> DataFrame:
 
 
 def bill_amount_stats(bills: DataFrame) -> DataFrame:
-    """Descriptive statistics of readable amounts per province, over all its bills."""
+    """Descriptive statistics of readable amounts per province, over all its bills.
+
+    The distinct amounts are counted apart, so the other aggregates stay one row per province and
+    task, and the median is selected among the few amounts near it.
+    """
     rows = _amounts(bills, PROVINCE).filter(col(PROVINCE).isNotNull())
     a = F.col("amount")
-    return rows.groupBy(col(PROVINCE)).agg(
+    stats = rows.groupBy(col(PROVINCE)).agg(
         F.count(F.lit(1)).alias("bills"),
         F.count(a).alias("amounts"),
         F.coalesce(F.sum(a), F.lit(0.0)).alias("total"),
         F.avg(a).alias("mean"),
         F.min(a).alias("min"),
         F.max(a).alias("max"),
-        F.median(a).alias("median"),
         F.var_samp(a).alias("var"),
         F.stddev_samp(a).alias("std"),
         sample_sem(a).alias("sem"),
         adjusted_skew(a).alias("skew"),
-        F.count_distinct(a).alias("distinct_amounts"),
+        quantile_brackets(a, [0.5]).alias("brackets"),
     )
+    counts = value_counts(rows, PROVINCE, a)
+    medians = select_quantiles(counts, stats, PROVINCE, ["median"])
+    distinct = counts.groupBy(col(PROVINCE)).agg(F.count("*").alias("distinct_amounts"))
+    found = stats.join(medians, PROVINCE, "left").join(distinct, PROVINCE, "left")
+    shown = (PROVINCE, "bills", "amounts", "total", "mean", "min", "max", "median", "var", "std", "sem", "skew")
+    return found.select(*map(col, shown), F.coalesce("distinct_amounts", F.lit(0)).alias("distinct_amounts"))
 
 
-def quartiles(c: Column) -> Column:
-    """A user-defined aggregate: exact lower and upper quartiles, linearly interpolated.
-
-    Built from Spark's mergeable percentile aggregate, so it runs with partial
-    aggregation like any built-in; returns ``[q1, q3]``.
-    """
-    return F.percentile(c, [0.25, 0.75])
+def interquartile_range(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """A user-defined aggregate: exact lower and upper quartile of ``value`` per key, and their distance."""
+    quartiles = exact_quantiles(rows, key, value, {"q1": 0.25, "q3": 0.75})
+    return quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
 
 
 def bill_amount_iqr_by_province(bills: DataFrame) -> DataFrame:
     """Per province: readable amounts, lower and upper quartile and interquartile range."""
     rows = _amounts(bills, PROVINCE).filter(col(PROVINCE).isNotNull())
-    per = rows.groupBy(col(PROVINCE)).agg(
-        F.count(F.col("amount")).alias("amounts"),
-        aggregate_expression(rows, "amount", quartiles).alias("_q"),
-    )
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return per.select(col(PROVINCE), F.col("amounts"), q1.alias("q1"), q3.alias("q3"), (q3 - q1).alias("iqr"))
+    amounts = rows.groupBy(col(PROVINCE)).agg(F.count("amount").alias("amounts"))
+    return amounts.join(interquartile_range(rows, PROVINCE, F.col("amount")), PROVINCE, "left")
 
 
 def bill_amount_quantiles_approx(bills: DataFrame, accuracy: int = 10_000) -> DataFrame:
