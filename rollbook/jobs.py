@@ -341,3 +341,8 @@ def export_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The rental report as one workbook per marketplace, each read back."""
     out = fresh_folder(spark, "workbooks")
     return publishing.export_report_workbooks(spark, _rentals(spark, folder), _segments(spark, folder), out)
+
+
+def export_billing_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The billing report as one workbook per province, each read back."""
+    return publishing.export_billing_workbooks(_bills(spark, folder), _ages(spark, folder), fresh_folder(spark, "bill-workbooks"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.amounts import amount_column, amount_sql
 from rollbook.functions.names import require_columns
-from rollbook.operators.crosstab import ROW_TOTAL, count_rollup_report, crosstab_report, pivot_two_values, rollup_report
+from rollbook.operators.crosstab import GRAND_TOTAL, ROW_TOTAL, count_rollup_report, crosstab_report, pivot_two_values, rollup_report
 from rollbook.operators.relational import bucket_column, col, join_tables
 
 PROVINCE = "Province"
@@ -84,14 +84,16 @@ def clean_bills(bills: DataFrame, ages: DataFrame) -> DataFrame:
     return rows.select(col(PROVINCE), col(AGE_LABEL), col(PATIENT), col(AMOUNT), col(BAND))
 
 
-def billing_report(bills: DataFrame, ages: DataFrame, *, ranges=AMOUNT_RANGES, key: str = PROVINCE) -> DataFrame:
+def billing_report(
+    bills: DataFrame, ages: DataFrame, *, ranges=AMOUNT_RANGES, key: str = PROVINCE, grand_total_label: str | None = GRAND_TOTAL
+) -> DataFrame:
     """Bills per (``key``, amount band) by age label, with a Total per key and a Grand Total.
 
     Columns: key, Bill_Amt_Cat, Adult, Child, Elderly, Grand_Total.
     """
     require_columns(bills, [key, AGE_ID, AMOUNT])
     rows = qualifying_bills(bills.select(col(key), col(AGE_ID), col(AMOUNT)), ages, ranges=ranges)
-    return crosstab_report(rows, key, BAND, AGE_LABEL, REPORT_LABELS)
+    return crosstab_report(rows, key, BAND, AGE_LABEL, REPORT_LABELS, grand_total_label=grand_total_label)
 
 
 def billing_report_unique_bills(bills: DataFrame, ages: DataFrame) -> DataFrame:

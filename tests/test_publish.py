@@ -10,6 +10,8 @@ from rollbook.plans import publishing, rental
 from rollbook.session import fresh_folder
 from rollbook.sinks import publish as sink
 from rollbook.sources.tables import read_table
+from rollbook.sources.workbooks import first_sheet_table
+from support import assert_matches_sql
 
 
 def fixed_clock():
@@ -109,3 +111,26 @@ def test_marketplace_called_like_the_overall_total_gets_a_workbook(spark):
     segments = spark.createDataFrame([("p", "Seg 1-3")], "Product_Code string, Segment string")
     written = publishing.export_report_workbooks(spark, rentals, segments, fresh_folder(spark, "t-books"))
     assert sorted(tuple(r) for r in written.collect()) == [("Grand Total", 2, 1), ("North", 2, 1)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_billing_workbooks_match_the_report(spark, data_root, name):
+    from rollbook import jobs
+
+    folder = f"{data_root}/{name}"
+    assert_matches_sql(jobs.export_billing_workbooks(spark, folder), publishing.EXPORT_BILLING_WORKBOOKS_SQL, folder)
+
+
+def test_workbook_rows_keep_report_order(spark):
+    bills = spark.createDataFrame(
+        [("Grand Total", 1, "20000"), ("Grand Total", 6, "1500"), ("ab", 6, "6000"), ("AB", 6, "6000")],
+        "Province string, AgeRangeID bigint, BillAmount string",
+    )
+    ages = spark.createDataFrame([(1, "Child"), (6, "Adult")], "AgeRangeID bigint, AgeRangeLabel string")
+    folder = fresh_folder(spark, "t-bill-books")
+    assert sorted(map(tuple, publishing.export_billing_workbooks(bills, ages, folder).collect())) == [("AB", 2, 1), ("Grand Total", 3, 2), ("ab", 2, 1)]
+    book = next(f for f in os.listdir(folder.removeprefix("file:")) if f.startswith("Grand") and f.endswith(".xlsx"))
+    with open(os.path.join(folder.removeprefix("file:"), book), "rb") as file:
+        header, rows = first_sheet_table(file.read())
+    assert header == ["Province", "Bill_Amt_Cat", "Adult", "Child", "Elderly", "Grand_Total"]
+    assert [row[1:] for _, row in rows] == [["1.0-5k", "1", "0", "0", "1"], ["3.10k +", "0", "1", "0", "1"], ["Total", "1", "1", "0", "2"]]
