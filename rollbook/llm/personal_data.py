@@ -8,6 +8,8 @@ trusted patterns are reported too.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,10 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 CONTEXT = r"((?:\n[ \t]*+|\S++[ \t]++)\S++)[ \t]++$"
 NUMBER = r"[^\s0-9]*+[0-9]\S*+"
-CONTEXT_CHARS = 80
+# The end of a text from its last but one word or line break on, which is all that a context can hold.
+TAIL = r"(?:\n[ \t]*+|(?<!\S)\S++[ \t]++)\S*+[ \t]*+$"
+# Stands for every character but the first of a known span while words are searched.
+HIDDEN = "\0"
 
 ROUNDS = 3
 MIN_SEEDS = 3
@@ -40,29 +45,62 @@ MIN_TRUST = 0.8
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def in_parts(items: Column, root: int = 2) -> Column:
+    """An array cut into parts, as many as the ``root``-th root of its size.
+
+    Spark copies an array or text whenever something is added to it.  Adding to short ones, and then
+    adding those up, keeps the work for a very long text small.
+    """
+
+    def cut(held: Column) -> Column:
+        size = F.size(held["items"])
+        width = F.ceil(size / F.ceil(F.pow(size, F.lit(1 / root)))).cast("int")
+        return F.when(size > 0, F.transform(F.sequence(F.lit(1), size, width), lambda i: F.slice(held["items"], i, width))).otherwise(F.array())
+
+    return bound(F.struct(items.alias("items")), cut)
+
+
+def add_all(items: Column, first: Column, add: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """The array ``first`` with an element for each item, which ``add`` appends knowing only the last one."""
+    if not levels:
+        return F.aggregate(items, first, add)
+
+    def add_part(found: Column, part: Column) -> Column:
+        return F.concat(found, F.slice(add_all(part, F.slice(found, -1, 1), add, levels - 1), 2, F.size(part)))
+
+    return F.aggregate(in_parts(items, levels + 1), first, add_part)
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Every match of a pattern with its position: structs of start, end (code points), value and the text before it.
 
-    The text before a match may hold earlier matches; a line break stands before the whole text.
+    The text before a match is its :data:`TAIL` and may hold earlier matches; a line break stands
+    before the whole text.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     span = "struct<start:int,end:int,value:string,before:string>"
     none = F.array().cast(f"array<{span}>")
 
+    def steps(found: Column) -> Column:
+        gaps = F.slice(found["gaps"], 1, F.size(found["matches"]))
+        return F.zip_with(gaps, found["matches"], lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+
     def add(found: Column, step: Column) -> Column:
-        start = found["end"] + F.char_length(step["gap"])
-        end = start + F.char_length(step["value"])
         # The last match and what stood before it, followed by the gap, are the text before this one.
-        last = F.element_at(found["spans"], -1)
-        passed = F.when(F.size(found["spans"]) > 0, F.concat(last["before"], last["value"])).otherwise("\n")
-        before = F.right(F.concat(passed, step["gap"]), F.lit(CONTEXT_CHARS))
-        new = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("end"), F.concat(found["spans"], F.array(new.cast(span))).alias("spans"))
+        last = F.element_at(found, -1)
+        start = last["end"] + F.char_length(step["gap"])
+        before = F.regexp_extract(F.concat(last["before"], last["value"], step["gap"]), TAIL, 0)
+        new = F.struct(start.alias("start"), (start + F.char_length(step["value"])).alias("end"), step["value"].alias("value"), before.alias("before"))
+        return F.concat(found, F.array(new.cast(span)))
 
-    all_spans = F.aggregate(steps, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
-    return F.when(F.regexp_like(text, F.lit(pattern)), all_spans).otherwise(none)
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("gaps"))
+    first = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value"), F.lit("\n").alias("before")).cast(span))
+    spans = bound(add_all(bound(found, steps), first, add), lambda all_spans: F.slice(all_spans, 2, F.size(all_spans)))
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(none)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -129,14 +167,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(F.col(text), F.lit(""))
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "personal_data")]
     scanned = docs.select(
-        *columns, F.col(text), F.monotonically_increasing_id().alias("__row"), known_spans(value).alias("__known"),
-        F.when(F.regexp_like(value, F.lit("[0-9]")), find_spans(value, IDENTIFIER)).alias("__words"),
+        *columns, F.col(text), F.monotonically_increasing_id().alias("__row"), known_spans(value).alias("__known")
     )
-    scanned = stored(scanned, "personal-data")
+    # Known spans stay in the text as words with a digit, so they are context but no new identifiers.
+    hidden = replace_spans(value, F.col("__known"), lambda s: F.rpad(F.lit("0"), s["end"] - s["start"], HIDDEN))
+    words = F.filter(find_spans(hidden, IDENTIFIER), lambda w: ~F.contains(w["value"], F.lit(HIDDEN)))
+    scanned = stored(scanned.withColumn("__words", F.when(F.regexp_like(value, F.lit("[0-9]")), words)), "personal-data")
 
     known = F.transform("__known", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"), F.lit(True).alias("seed")))
-    words = F.filter("__words", lambda w: ~F.exists("__known", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    words = F.transform(words, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"), w["before"].alias("before"), F.lit(False).alias("seed")))
+    words = F.transform("__words", lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), w["value"].alias("value"), w["before"].alias("before"), F.lit(False).alias("seed")))
     mentions = scanned.select("__row", F.explode(F.concat(known, F.coalesce(words, F.array()))).alias("m")).select("__row", "m.*")
     context = F.regexp_replace(F.lower(F.regexp_extract("before", CONTEXT, 1)), r"\n[ \t]+", "\n")
     mentions = mentions.withColumn("pattern", F.regexp_replace(context, NUMBER, "0")).where("pattern != ''")
@@ -148,20 +187,33 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     return scanned.join(found, "__row", "left").withColumn("personal_data", spans).drop("__row", "__known", "__words", "__new")
 
 
-def mask_spans(text: Column, spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans are masked as one."""
-    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in kinds])
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+    """The text with each span replaced; of overlapping spans only the first is, and the others vanish."""
+    longest = 2**31 - 1
 
     def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        mark = F.when(span["start"] >= done["end"], F.element_at(names, span["rank"] + 1)).otherwise("")
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.concat(done["out"], between, mark).alias("out"))
+        between = F.substring(done["rest"], F.lit(1), F.greatest(span["start"] - done["end"], F.lit(0)))
+        mark = F.when(span["start"] >= done["end"], replacement(span)).otherwise("")
+        end = F.greatest(done["end"], span["end"])
+        rest = F.substring(done["rest"], end - done["end"] + 1, F.lit(longest))
+        return F.struct(end.alias("end"), rest.alias("rest"), F.concat(done["out"], between, mark).alias("out"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["end"] + 1, F.char_length(text)))
+    def add_part(done: Column, part: Column) -> Column:
+        end = F.greatest(done["end"], F.array_max(F.transform(part, lambda s: s["end"])))
+        piece = F.substring(done["rest"], F.lit(1), end - done["end"])
+        out = F.aggregate(part, F.struct(done["end"].alias("end"), piece.alias("rest"), F.lit("").alias("out")), add)["out"]
+        rest = F.substring(done["rest"], end - done["end"] + 1, F.lit(longest))
+        return F.struct(end.alias("end"), rest.alias("rest"), F.concat(done["out"], F.array(out)).alias("out"))
 
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), add, finish)
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    start = F.struct(F.lit(0).alias("end"), text.alias("rest"), F.array().cast("array<string>").alias("out"))
+    replaced = F.aggregate(in_parts(spans), start, add_part, lambda done: F.concat(F.array_join(done["out"], ""), done["rest"]))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
+def mask_spans(text: Column, spans: Column, kinds: tuple[str, ...] = KINDS) -> Column:
+    """The text with each span replaced by its kind in brackets; overlapping spans are masked as one."""
+    names = F.array(*[F.lit(f"[{kind.upper()}]") for kind in kinds])
+    return replace_spans(text, spans, lambda span: F.element_at(names, span["rank"] + 1))
 
 
 def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,9 @@ from rollbook.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long run of white space, up to the last character if a word follows.  The pattern above makes one piece
+# of it, but not without a step back for every character; the characters are those of its \s.
+LONG_SPACE = re.compile("([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+)")
 RULES = ("start", "most")
 SECTIONS = "n_tokens long, sections array<struct<section:int,start:int,end:int,n_tokens:long,n_crossing:long>>"
 
@@ -44,12 +47,35 @@ def assign_tokens(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -
     return section, crossing
 
 
+def read_encoding(ranks_file: str) -> tiktoken.Encoding:
+    """The byte-level encoding of a vocabulary file."""
+    with open(ranks_file, "rb") as file:
+        return _encoding(file.read())
+
+
+def _encoding(content: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    return tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_text(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Tokens of a text, the same as ``encode_ordinary`` gives, whatever the length of its runs of white space."""
+    tokens: list[int] = []
+    begin = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += encoding.encode_ordinary(text[begin : run.start()])
+        tokens += encoding._encode_single_piece(text[run.start() : end])
+        begin = end
+    return tokens + encoding.encode_ordinary(text[begin:])
+
+
 def count_sections(text: str | None, encoding: tiktoken.Encoding, sizes: np.ndarray, rule: str) -> tuple[int, list[dict]]:
     """Tokens of a text and of each of its lines; a line keeps its line break."""
     if not text:
         return 0, []
     lines = [line for line in re.split(r"(?<=\n)", text) if line]
-    tokens = np.cumsum(sizes[encoding.encode_ordinary(text)])
+    tokens = np.cumsum(sizes[encode_text(text, encoding)])
     section_ends = np.cumsum([len(line.encode("utf-8", "replace")) for line in lines])
     section, crossing = assign_tokens(tokens, section_ends, rule)
     counts, crossed = np.bincount(section, minlength=len(lines)), np.bincount(section[crossing], minlength=len(lines))
@@ -74,11 +100,10 @@ def count_section_tokens(docs: DataFrame, ranks_file: str, text: str = "text", r
         content = file.read()
 
     def prepare() -> Callable[[str | None], tuple]:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        encoding = tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
-            sizes[rank] = len(token)
+        encoding = _encoding(content)
+        sizes = np.zeros(encoding.max_token_value + 1, np.int64)
+        for token in encoding.token_byte_values():
+            sizes[encoding.encode_single_token(token)] = len(token)
         return lambda value: count_sections(value, encoding, sizes, rule)
 
     return docs.withColumn("tokens", per_text(prepare, SECTIONS)(F.col(text)))
