@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every document gets an expected number of copies.  The whole copies in it are certain; the
+Every document gets an expected number of copies, more if its words are varied.  The whole copies in it are certain; the
 fraction left over is an inclusion probability.  Documents are ranked by their random odds
 divided by their inclusion odds, and each source takes documents in that order, skipping those
 that no longer fit, until its target is full.
@@ -57,6 +57,37 @@ def allocate_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max
     return table.withColumn("target", F.least(F.col("weight") * level, cap)).drop("weight")
 
 
+def source_name() -> Column:
+    """The source as text that is never null: a null source gets a name that no other can have."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
+def variety(text: Column) -> Column:
+    """A document's weight in its source: half plus its share of distinct words, in sixteenths."""
+    words = F.split(text, " ")
+    return F.coalesce(F.round((F.size(F.array_distinct(words)) / F.size(words) + 0.5) * 16) / 16, F.lit(1.0))
+
+
+def expected_copies(rows: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """Add ``expected`` copies to rows with ``of`` (their source), ``size``, ``weight`` and ``target``.
+
+    Copies are in proportion to a document's weight, up to ``max_copies``, and the expected words of
+    each source add up to its target.
+    """
+    levels = rows.groupBy("of", "weight").agg(F.sum("size").alias("size"), F.first("target").alias("target"))
+    heavier = Window.partitionBy("of").orderBy(F.desc("weight"))
+    full = F.coalesce(F.sum("size").over(heavier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * max_copies
+    open_words = F.sum(F.col("size") * F.col("weight")).over(heavier.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Copies for each unit of weight if all heavier documents are already at their most.
+    rates = levels.withColumn("rate", F.when(open_words > 0, (F.col("target") - full) / open_words))
+    fits = F.col("rate") * F.col("weight") <= max_copies + 1e-9
+    rates = rates.where(fits).groupBy("of").agg(F.max_by("rate", "weight").alias("rate"))
+    found = rows.join(broadcast_if_small(rates, MAX_BROADCAST_SOURCES), "of", "left").drop("of")
+    # Rounding may put a document that is at its most a hair below it.
+    expected = F.round(F.least(F.col("rate") * F.col("weight"), F.lit(float(max_copies))), 9)
+    return found.withColumn("expected", F.coalesce(expected, F.lit(0.0))).drop("rate", "weight")
+
+
 def sample_copies(docs: DataFrame) -> DataFrame:
     """Add ``copies`` to rows with ``source``, ``size``, ``expected`` copies and a ``draw`` in (0, 1).
 
@@ -69,12 +100,12 @@ def sample_copies(docs: DataFrame) -> DataFrame:
     ranked = docs.withColumns({"whole": whole, "chance": chance}).withColumn(
         "order", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds / (1 + odds))
     )
-    # A null source gets a name that no other source can have.
-    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    offered = ranked.where(F.col("order").isNotNull()).select(
-        name.alias("of"), "row", "size", "chance", F.struct("order", "size", "row").alias("place"),
-        F.least(F.floor(F.col("order") * RANGES), F.lit(RANGES - 1)).cast("int").alias("range"),
-    )
+    offered = ranked.where(F.col("order").isNotNull()).select(source_name().alias("of"), "row", "size", "chance", F.struct("order", "size", "row").alias("place"))
+    # Against the odds of a typical document of the source, ranks spread evenly over the ranges.
+    typical = offered.groupBy("of").agg(F.avg("chance").alias("typical"))
+    odds = F.col("place.order") / (1 - F.col("place.order")) * F.col("typical") / (1 - F.col("typical"))
+    offered = offered.join(broadcast_if_small(typical, MAX_BROADCAST_SOURCES), "of")
+    offered = offered.withColumn("range", F.least(F.floor(odds / (1 + odds) * RANGES), F.lit(RANGES - 1)).cast("int")).drop("typical")
     taken = fill_targets(offered).withColumn("taken", F.lit(1))
     return ranked.join(taken, "row", "left").withColumn("copies", F.col("whole") + F.coalesce("taken", F.lit(0)))
 
@@ -137,7 +168,7 @@ def mix_sources(
     """How often the mix takes each document: key, source, size, source_size, target, copies, taken.
 
     A document's size is its number of words; null and empty texts have size 0 and are
-    never repeated.  A null source is a source of its own.  The draw of a document depends on its
+    never repeated.  Varied documents have better chances.  A null source is a source of its own.  The draw of a document depends on its
     key, text and ``seed`` alone, so reruns agree; repeated rows draw alike and are ordered by
     an arbitrary row number, which leaves the result the same.  ``taken`` is size times copies.
     """
@@ -145,13 +176,12 @@ def mix_sources(
     rows = docs.select(
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
         ((F.pmod(hashed, F.lit(1 << 52)) + 0.5) / float(1 << 52)).alias("draw"),
-        F.monotonically_increasing_id().alias("row"),
+        variety(F.col(text)).alias("weight"), F.monotonically_increasing_id().alias("row"),
     )
     rows = stored(rows, "mix-sizes")
     sizes = allocate_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
-    sized = rows.join(sizes.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = sample_copies(sized.withColumn("expected", expected))
+    sized = rows.join(sizes.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumn("of", source_name())
+    copies = sample_copies(expected_copies(sized, max_copies))
     return copies.select(
         F.col("key").alias(key), "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )
