@@ -2,9 +2,9 @@
 
 A long run of letters and digits is compared with what a random string over its alphabet
 would look like: how evenly it uses the alphabet (chi-squared), how often it changes between
-digits and letters (runs) and whether neighbours are related (serial correlation).  Ordinary
-identifiers of the same length, drawn from the corpus's own letter frequencies, give the
-distribution of that score for text, and the Benjamini-Hochberg rule keeps the share of
+digits and letters (runs) and whether neighbours go together as in the corpus's text (serial
+correlation).  Ordinary identifiers of the same length, drawn from the corpus's own letter pairs,
+give the distribution of that score for text, and the Benjamini-Hochberg rule keeps the share of
 ordinary strings among the reported ones low.
 """
 
@@ -41,66 +41,101 @@ ALPHABETS = {
 }
 _PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 _SETS = {name: frozenset(letters) for name, letters in ALPHABETS.items()}
+# How often neighbours in a random string differ in being a digit, lower case or upper case.
+_CHANGE = {
+    name: 1 - sum((sum(map(kind, letters)) / len(letters)) ** 2 for kind in (str.isdigit, str.islower, str.isupper))
+    for name, letters in ALPHABETS.items()
+}
 
 # Null strings are drawn at these lengths; other lengths use the next shorter one.
 LENGTHS = (16, 20, 24, 32, 40, 48, 64, 96, 128, 256)
-DRAWS = 500
+DRAWS = 300
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_LETTER = {c: i for i, c in enumerate(LETTERS)}
 
 SPANS = "base array<struct<start:int,rank:int,end:int>>, runs array<struct<start:int,end:int,excess:double>>"
 
 
 def infer_encoding(value: str) -> str | None:
-    """The smallest alphabet of a string that has both letters and digits; None for other strings."""
+    """The smallest alphabet of a string with a letter; None for others, as a number may well be random."""
     used = frozenset(value)
-    if not any(c.isdigit() for c in used) or not any(c.isalpha() for c in used):
+    if not any(c.isalpha() for c in used):
         return None
     return next((name for name, letters in _SETS.items() if used <= letters), None)
 
 
-def randomness(value: str, encoding: str) -> float:
+class LetterPairs:
+    """How the letters of the corpus follow each other, from the counts of all pairs a-z by a-z."""
+
+    def __init__(self, counts: np.ndarray) -> None:
+        smooth = counts + max(counts.sum(), 1) * 1e-6
+        self.first = smooth.sum(1) / smooth.sum()
+        self.next = smooth / smooth.sum(1, keepdims=True)
+        # How much likelier a pair is in text than in a random string.
+        self.weights = np.log(smooth / smooth.sum() * len(LETTERS) ** 2)
+
+    def relation(self, value: str) -> float:
+        """Standard score of the pairs of letters in a string, against random letters."""
+        places = np.fromiter((_LETTER.get(c, -1) for c in value.lower()), int, len(value))
+        both = (places[1:] >= 0) & (places[:-1] >= 0)
+        n = np.count_nonzero(both)
+        if not n:
+            return 0.0
+        total = self.weights[places[:-1][both], places[1:][both]].sum()
+        return float((total - n * self.weights.mean()) / (math.sqrt(n) * (self.weights.std() or 1.0)))
+
+
+def randomness(value: str, encoding: str, pairs: LetterPairs) -> float:
     """Sum of the three tests as standard scores against a random string; near 0 or above is random."""
     places = _PLACES[encoding]
-    x = np.fromiter((places[c] for c in value), float, len(value))
-    n, k = len(x), len(places)
-    counts = np.bincount(x.astype(int), minlength=k)
+    n, k = len(value), len(places)
+    counts = np.bincount([places[c] for c in value], minlength=k)
     chi = (((counts - n / k) ** 2).sum() * k / n - (k - 1)) / math.sqrt(2 * (k - 1))
-    kinds = np.fromiter((0 if c.isdigit() else 1 + c.isupper() for c in value), int, n)
-    shares = np.array([sum(map(str.isdigit, places)), sum(map(str.islower, places)), sum(map(str.isupper, places))]) / k
-    change = 1 - (shares**2).sum()
+    kinds = np.array([0 if c.isdigit() else 1 + c.isupper() for c in value])
+    change = _CHANGE[encoding]
     runs = (np.count_nonzero(np.diff(kinds)) - (n - 1) * change) / math.sqrt((n - 1) * change * (1 - change))
-    spread = x.std()
-    serial = abs(((x[1:] - x.mean()) * (x[:-1] - x.mean())).mean()) / spread**2 * math.sqrt(n) if spread else math.sqrt(n)
-    return -max(chi, 0.0) + min(runs, 0.0) - serial
+    return -max(chi, 0.0) + min(runs, 0.0) - max(pairs.relation(value), 0.0)
 
 
-def text_scores(frequencies: dict[str, float], draws: int = DRAWS) -> dict[tuple[str, int], tuple[float, float]]:
-    """Mean and standard deviation of the score of ordinary identifiers, by encoding and length.
+def ordinary_text(encoding: str, pairs: LetterPairs, length: int, rng: random.Random) -> str:
+    """Words of two to nine letters, each with a number of one to four digits after it, in an encoding's alphabet.
 
-    An identifier is words of two to nine letters, drawn by their frequency in the corpus,
-    with a number of one to four digits after each.
+    Letters follow each other as in the corpus.
     """
+    alphabet = ALPHABETS[encoding]
+    usable = [i for i, c in enumerate(LETTERS) if c in alphabet.lower()]
+    letters = [LETTERS[i] for i in usable]
+    first = np.cumsum(pairs.first[usable]).tolist()
+    following = {LETTERS[i]: np.cumsum(pairs.next[i, usable]).tolist() for i in usable}
+    digits = [c for c in alphabet if c.isdigit()]
+    has_upper, has_lower = any(map(str.isupper, alphabet)), any(map(str.islower, alphabet))
+    made: list[str] = []
+    size = 0
+    while size < length:
+        word = rng.choices(letters, cum_weights=first)[0]
+        for _ in range(rng.randint(1, 8)):
+            word += rng.choices(letters, cum_weights=following[word[-1]])[0]
+        if has_upper and (not has_lower or rng.random() < 0.3):
+            word = word.capitalize() if has_lower else word.upper()
+        made.append(word + "".join(rng.choices(digits, k=rng.randint(1, 4))))
+        size += len(made[-1])
+    return "".join(made)
+
+
+def text_scores(pairs: LetterPairs, draws: int = DRAWS) -> dict[tuple[str, int], tuple[float, float]]:
+    """Mean and standard deviation of the score of ordinary identifiers, by encoding and length."""
     rng = random.Random(0)
     moments = {}
-    for encoding, alphabet in ALPHABETS.items():
-        letters = [c for c in alphabet if c.isalpha()]
-        weights = [frequencies.get(c.lower(), 0.0) + 1e-4 for c in letters]
-        digits = [c for c in alphabet if c.isdigit()]
-        upper = [c for c in letters if c.isupper()]
-        mixed = len(upper) not in (0, len(letters))
-        weights = [w * (0.05 if mixed and c.isupper() else 1.0) for c, w in zip(letters, weights, strict=True)]
+    for encoding in ALPHABETS:
+        text = ordinary_text(encoding, pairs, 100 * draws, rng)
         for length in LENGTHS:
-            scores = []
-            for _ in range(draws):
-                value = ""
-                while len(value) < length:
-                    value += "".join(rng.choices(letters, weights, k=rng.randint(2, 9)))
-                    value += "".join(rng.choices(digits, k=rng.randint(1, 4)))
-                scores.append(randomness(value[:length], encoding))
+            starts = [rng.randrange(len(text) - length) for _ in range(draws)]
+            scores = [randomness(text[i : i + length], encoding, pairs) for i in starts]
             moments[encoding, length] = (float(np.mean(scores)), float(np.std(scores)))
     return moments
 
 
-def scan_text(text: str | None, moments: dict[tuple[str, int], tuple[float, float]]) -> tuple[list[dict], list[dict]]:
+def scan_text(text: str | None, pairs: LetterPairs, moments: dict[tuple[str, int], tuple[float, float]]) -> tuple[list[dict], list[dict]]:
     """Spans of the known shapes, and every run that could be an encoded secret.
 
     ``excess`` is how far the run's score lies above that of ordinary text of its encoding
@@ -120,25 +155,26 @@ def scan_text(text: str | None, moments: dict[tuple[str, int], tuple[float, floa
         if encoding := infer_encoding(value):
             length = max(size for size in LENGTHS if size <= len(value))
             mean, spread = moments[encoding, length]
-            runs.append({"start": run.start(), "end": run.end(), "excess": (randomness(value, encoding) - mean) / spread})
+            runs.append({"start": run.start(), "end": run.end(), "excess": (randomness(value, encoding, pairs) - mean) / spread})
     return sorted(base, key=lambda s: (s["start"], s["rank"])), runs
 
 
-def letter_frequencies(docs: DataFrame, text: str = "text") -> dict[str, float]:
-    """Share of each letter a-z among the ASCII letters of all texts."""
+def letter_pairs(docs: DataFrame, text: str = "text") -> LetterPairs:
+    """Counts of neighbouring ASCII letters in all texts, upper and lower case alike."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
+        total = np.zeros((256, 256), np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                total += np.bincount(np.frombuffer((value.as_py() or "").encode("utf-8", "replace"), np.uint8), minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": np.arange(256, dtype=np.int32), "n": total})
+            raw = np.frombuffer("\n".join(v or "" for v in batch.column(0).to_pylist()).encode("utf-8", "replace").lower(), np.uint8)
+            total += np.bincount(raw[:-1].astype(np.int64) * 256 + raw[1:], minlength=65536).reshape(256, 256)
+        letters = total[97:123, 97:123].ravel()
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(len(letters), dtype=np.int32), "n": letters})
 
-    rows = docs.select(text).mapInArrow(count, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    counts = {row["byte"]: row["n"] for row in rows}
-    letters = {c: counts.get(ord(c), 0) + counts.get(ord(c.upper()), 0) for c in "abcdefghijklmnopqrstuvwxyz"}
-    total = sum(letters.values()) or 1
-    return {c: n / total for c, n in letters.items()}
+    rows = docs.select(text).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(len(LETTERS) ** 2)
+    for row in rows:
+        counts[row["pair"]] = row["n"]
+    return LetterPairs(counts.reshape(len(LETTERS), -1))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01) -> DataFrame:
@@ -152,8 +188,9 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01)
     not returned; a column of ``docs`` named ``secrets`` is replaced.
     """
     limit_batches(docs.sparkSession)
-    moments = text_scores(letter_frequencies(docs, text))
-    scan = per_text(lambda: partial(scan_text, moments=moments), SPANS)
+    pairs = letter_pairs(docs, text)
+    moments = text_scores(pairs)
+    scan = per_text(lambda: partial(scan_text, pairs=pairs, moments=moments), SPANS)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "secrets")]
     found = stored(docs.select(*others, scan(F.col(text)).alias("__scan")), "secret-spans")
 
