@@ -12,7 +12,7 @@ documents are already linked, nothing below them is looked at.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -81,7 +81,8 @@ class TreeNode:
     hidden: int
     first: int
     children: tuple[TreeNode, TreeNode] | None = None
-    linked: bool = field(default=True)
+    linked: bool = True
+    searched: bool = False
 
 
 class SignatureTree:
@@ -91,6 +92,7 @@ class SignatureTree:
         self.sets = sets
         self.parent = list(range(len(sets)))
         self.links: list[tuple[int, int]] = []
+        self.compared = 0
 
     def find(self, x: int) -> int:
         while self.parent[x] != x:
@@ -110,6 +112,7 @@ class SignatureTree:
         a, b = self.find(i), self.find(j)
         if a == b:
             return
+        self.compared += 1
         x, y = self.sets[i], self.sets[j]
         shared = len(np.intersect1d(x, y, assume_unique=True))
         if 100 * shared >= PERCENT * (len(x) + len(y) - shared):
@@ -144,25 +147,29 @@ class SignatureTree:
         """Links that connect all documents of each component; links inside a component are not repeated."""
         if len(self.sets) < 2:
             return []
-        self._link_to_centre()
         # Neighbours in this order share their smallest shingles, so similar documents meet low in the tree.
         order = sorted(range(len(self.sets)), key=lambda i: self.sets[i][:2].tolist())
-        level = [self._leaf(i) for i in order]
-        while len(level) > 1:
-            above = []
-            for a, b in zip(level[::2], level[1::2], strict=False):
-                self._compare_nodes(a, b)
-                above.append(TreeNode(a.bits | b.bits, min(a.smallest, b.smallest), max(a.largest, b.largest), max(a.hidden, b.hidden), a.first, (a, b), False))
-            level = above + level[len(level) // 2 * 2 :]
+        levels = [[self._leaf(i) for i in order]]
+        while len(level := levels[-1]) > 1:
+            above = [self._join(a, b) for a, b in zip(level[::2], level[1::2], strict=False)]
+            levels.append(above + level[len(level) // 2 * 2 :])
+        # Most documents of a set are often copies of one, so the tree is first searched for that one's.
+        self._compare_nodes(self._leaf(self._centre()), levels[-1][0])
+        for level in levels[1:]:
+            for node in level:
+                if node.children and not node.searched:
+                    node.searched = True
+                    self._compare_nodes(*node.children)
         return self.links
 
-    def _link_to_centre(self) -> None:
-        """Compare all with the document whose shingles most others share, the likely original."""
+    @staticmethod
+    def _join(a: TreeNode, b: TreeNode) -> TreeNode:
+        return TreeNode(a.bits | b.bits, min(a.smallest, b.smallest), max(a.largest, b.largest), max(a.hidden, b.hidden), a.first, (a, b), False)
+
+    def _centre(self) -> int:
+        """The document whose shingles most others share, the likely original."""
         shingles, times = np.unique(np.concatenate(self.sets), return_counts=True)
-        shares = [times[np.searchsorted(shingles, own)].mean() for own in self.sets]
-        centre = int(np.argmax(shares))
-        for i in range(len(self.sets)):
-            self.compare(centre, i)
+        return int(np.argmax([times[np.searchsorted(shingles, own)].mean() for own in self.sets]))
 
 
 def _link_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
