@@ -25,10 +25,12 @@ from rollbook.sources.tables import read_table
 STATES = 6
 FREQUENT_WORDS = 511
 ENDINGS = 512
-# The model starts from a few rounds over about this many documents, then learns from all of them.
-WARM_DOCS = 2000
-WARM_ROUNDS = 15
+# The first rounds each learn from another share of the documents, so all of them count once before
+# the last rounds learn from all together.
+SHARES = 30
 FULL_ROUNDS = 2
+# How much the newest share weighs against those before it.
+NEWEST = 0.8
 # Texts are handled in groups of about this many characters, or bytes of encoded classes.
 GROUP_CHARS = 1 << 22
 GROUP_BYTES = 1 << 21
@@ -171,18 +173,22 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def class_sequences(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -> DataFrame:
-    """``classes`` of the tokens of each text, stored so that the rounds need not split the texts again."""
+    """``classes`` of the tokens of each text, stored so that the rounds need not split the texts again.
+
+    ``share`` deals the texts of every task evenly into ``SHARES`` parts.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes = WordClasses(model)
+        classes, before = WordClasses(model), 0
         for batch in batches:
-            yield pd.DataFrame({"classes": map(classes.encode, batch[text])})
+            yield pd.DataFrame({"share": (before + np.arange(len(batch))) % SHARES, "classes": map(classes.encode, batch[text])})
+            before += len(batch)
 
-    return stored(docs.select(text).mapInPandas(encode, "classes binary"), "markov-classes")
+    return stored(docs.select(text).mapInPandas(encode, "share int, classes binary"), "markov-classes")
 
 
-def learn_round(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """One Baum-Welch round: expected counts of every partition, added up, give the next model."""
+def expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+    """Expected starts, moves and emissions of all sequences, counted in each partition and added up."""
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros_like(model.emit)]
@@ -195,12 +201,39 @@ def learn_round(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovM
         flat = np.concatenate([x.ravel() for x in sums])
         yield pd.DataFrame({"place": np.arange(len(flat)), "n": flat})
 
-    rows = sequences.mapInPandas(expect, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    rows = sequences.select("classes").mapInPandas(expect, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
     flat = np.zeros(STATES + STATES**2 + model.emit.size)
     flat[rows["place"]] = rows["n"]
-    start, move, emit = np.split(flat, [STATES, STATES + STATES**2])
+    return flat
+
+
+def likeliest_model(counts: np.ndarray, own: dict[int, int]) -> HiddenMarkovModel:
+    """The model that explains expected counts best, lightly smoothed."""
+    start, move, emit = np.split(counts, [STATES, STATES + STATES**2])
     start, move, emit = start + 0.1, move.reshape(STATES, STATES) + 0.1, emit.reshape(-1, STATES) + 0.01
-    return HiddenMarkovModel(model.own, start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
+    return HiddenMarkovModel(own, start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
+
+
+def learn_round(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """One Baum-Welch round over all sequences."""
+    return likeliest_model(expected_counts(sequences, model), model.own)
+
+
+def learn(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """A model learned from all sequences: share by share first, then from all at once.
+
+    After each share the model is made anew from its counts and, fading, those of earlier shares, so one
+    pass over the documents improves it as often as there are shares.
+    """
+    counts = None
+    for share in range(SHARES):
+        found = expected_counts(sequences.where(F.col("share") == share), model)
+        if found.any():
+            counts = found if counts is None else NEWEST * found + (1 - NEWEST) * counts
+            model = likeliest_model(counts, model.own)
+    for _ in range(FULL_ROUNDS):
+        model = learn_round(sequences, model)
+    return model
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,13 +256,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         class_size[len(own) + row["ending"]] += row["n"]
 
     model = new_model(own)
-    n_docs = training.count()
-    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
-    sample = training.where(draw < min(1.0, WARM_DOCS / max(1, n_docs)))
-    for rows, rounds in ((sample, WARM_ROUNDS), (training, FULL_ROUNDS)):
-        sequences = class_sequences(rows, model, text)
-        for _ in range(rounds):
-            model = learn_round(sequences, model)
+    if n_train:
+        model = learn(class_sequences(training, model, text), model)
 
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks = int(size // BLOCK_BYTES + 1)
