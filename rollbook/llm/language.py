@@ -284,7 +284,9 @@ def identify_language(docs: DataFrame, models: LanguageModels, text: str = "text
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     predict.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    predicted = docs.withColumn("__lang", F.pandas_udf(predict, "lang_pred string, score double")(F.col(text)))
+    # Spark may repeat a deterministic function for each filter on its result.
+    identify = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    predicted = docs.withColumn("__lang", identify(F.col(text)))
     return predicted.withColumns({"lang_pred": F.col("__lang.lang_pred"), "score": F.col("__lang.score")}).drop("__lang")
 
 
