@@ -19,7 +19,7 @@ from rollbook.sources.tables import read_table
 
 WINDOW_WORDS = 10
 # Benchmark text held by each task at a time; a larger benchmark is searched in several passes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 
 # A-Z become a-z; ASCII characters other than letters and digits separate words.
 _FOLDED = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
