@@ -10,7 +10,8 @@ from rollbook.llm.common import limit_batches, per_text, split_words
 from rollbook.sources.tables import read_table
 
 REPEAT_WINDOW = 8
-TERMINAL_MARKS = tuple(".!?:;…。！？\"'”’»)]")
+# Latin, Chinese, Devanagari, Urdu, Arabic, Ethiopic, Armenian, Burmese and Khmer ends of sentences, and what may close a line after them.
+TERMINAL_MARKS = tuple(".!?:;…。！？।॥۔؟؛።፧։။។\"'”’»)]")
 SEPARATORS = "|»›•·"
 PUNCTUATION = "!?.,:;…#*$%&|<>=~^_-+/\\"
 BOILERPLATE = (
