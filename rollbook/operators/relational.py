@@ -80,7 +80,7 @@ def bucket_column(value: Column, ranges: Sequence[tuple], labels: Sequence[str],
     in gaps between ranges, or missing, get the default.
     """
     if len(ranges) != len(labels):
-        raise ValueError("Ranges and labels must match")
+        raise ValueError(f"{len(ranges)} ranges need as many labels, not {len(labels)}")
     if not ranges:
         return F.lit(default)
     lo, hi = ranges[0]
