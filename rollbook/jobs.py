@@ -9,11 +9,27 @@ jobs that write use a fresh folder under the session's ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from rollbook.plans import bill_loading, billing, billing_checks, landing_jobs, publishing, rental, rental_checks, rental_prices
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.plans import (
+    bill_history,
+    bill_loading,
+    billing,
+    billing_checks,
+    key_repair,
+    landing_jobs,
+    publishing,
+    rental,
+    rental_checks,
+    rental_prices,
+    site_bands,
+)
 from rollbook.plans.quality import amount_quality_profile as _amount_quality_profile
 from rollbook.session import fresh_folder, report_root
+from rollbook.sinks import month_store
 from rollbook.sources.tables import read_table
 
 OWN_TABLES = ("rental_units", "hospital_bills", "product_segments", "age_bands", "landing_files")
@@ -312,6 +328,37 @@ def report_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     return bill_loading.report_version_changes(_bills(spark, folder), _ages(spark, folder), fresh_folder(spark, "report-versions"))
 
 
+# History of rentals and bills
+def site_band_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customer sites moved between the units-rented bands from 2024 to 2025, per marketplace."""
+    return site_bands.site_band_migration(_rentals(spark, folder), _segments(spark, folder))
+
+
+def bill_accrual_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service month's final billed amount, estimated while late bills are still to come."""
+    return bill_history.bill_accrual_estimate(_bills(spark, folder))
+
+
+def patient_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's episodes of care with their days, bills, hospitals and cost."""
+    return bill_history.patient_episodes(_bills(spark, folder))
+
+
+def rental_month_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals stored by month in two deliveries, split at July 2025; returns the months and which the second one wrote."""
+    rentals, root = read_table(spark, folder, "rental_units"), fresh_folder(spark, "rental-months")
+    is_early = F.col("loaded_at") < F.lit(dt.datetime(2025, 7, 1))
+    for name, rows in (("first", rentals.where(is_early)), ("second", rentals.where(~is_early))):
+        month_store.add_delivery(rows, root, name, key="rental_line_id", date="rental_start")
+    return month_store.stored_months(month_store.read_store(spark, root, rentals.schema), "second")
+
+
+def key_spelling_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact tables and the segment lookup written with one spelling per key; returns every repair."""
+    tables = {name: read_table(spark, folder, name) for name in key_repair.REPORT_KEYS}
+    return key_repair.repair_keys(tables, fresh_folder(spark, "repaired-keys"))
+
+
 # Publishing
 def billing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Billing report published as a new version plus latest, read back in report order."""
