@@ -20,6 +20,8 @@ BILL_DATE = "BillDate"
 LAST_KNOWN_MONTH = dt.date(2025, 12, 1)
 # Days from one service day to the next within an episode.
 EPISODE_GAP_DAYS = 30
+# Bills that one task sorts or adds up, so its memory stays the same however many bills there are.
+BILLS_PER_TASK = 1 << 18
 
 
 def finite_amount(bills: DataFrame) -> Column:
@@ -28,6 +30,16 @@ def finite_amount(bills: DataFrame) -> Column:
     return F.when(F.abs(amount) < float("inf"), amount)
 
 
+def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys``; later steps that group by these keys and others stay in their tasks."""
+    return rows.repartition(tasks, *map(col, keys))
+
+
+def _tasks_for(bills: DataFrame) -> int:
+    """A number of tasks that grows with the number of bills."""
+    return bills.sparkSession.sparkContext.defaultParallelism + bills.count() // BILLS_PER_TASK
+
+
 def _month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
@@ -47,7 +59,7 @@ def billed_by_age(bills: DataFrame, last_month: dt.date = LAST_KNOWN_MONTH) -> D
         F.greatest(_month_number(col(billing.SUBMITTED)) - served, F.lit(0)).alias("age"),
         finite_amount(bills).alias("amount"),
     ).where("amount IS NOT NULL AND reach >= 0")
-    return once.distinct().groupBy("month", "reach", "age").agg(F.sum("amount").alias("amount"))
+    return _spread(once, _tasks_for(bills), billing.BILL_ID).distinct().groupBy("month", "reach", "age").agg(F.sum("amount").alias("amount"))
 
 
 def bill_accrual_estimate(bills: DataFrame, last_month: dt.date = LAST_KNOWN_MONTH) -> DataFrame:
@@ -83,13 +95,17 @@ def patient_episodes(bills: DataFrame, gap_days: int = EPISODE_GAP_DAYS) -> Data
 
     An episode goes on as long as each service day is at most ``gap_days`` after the one before.  Each bill
     counts once; bills without a patient are left out.  Bills are added up by patient, day and hospital
-    before a patient's days are put in order, so no task holds all bills of a patient.
+    before a patient's days are put in order, so no task holds all bills of a patient.  More bills
+    take more tasks, not larger ones.
     """
     require_columns(bills, [billing.BILL_ID, PATIENT, HOSPITAL, BILL_DATE, billing.AMOUNT])
     patient = col(PATIENT)
     day = col(BILL_DATE).cast("date").alias("day")
-    once = bills.where(patient.isNotNull()).select(col(billing.BILL_ID), patient, col(HOSPITAL), day, finite_amount(bills).alias("amount")).distinct()
+    once = bills.where(patient.isNotNull()).select(col(billing.BILL_ID), patient, col(HOSPITAL), day, finite_amount(bills).alias("amount"))
+    tasks = _tasks_for(bills)
+    once = _spread(once, tasks, PATIENT, "day", HOSPITAL).distinct()
     days = once.groupBy(patient, "day", col(HOSPITAL)).agg(F.count("*").alias("bills"), F.sum("amount").alias("amount"))
+    days = _spread(days, tasks, PATIENT)
 
     in_order = Window.partitionBy(patient).orderBy("day")
     gap = F.date_diff("day", F.lag("day").over(in_order))
