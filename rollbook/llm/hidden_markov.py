@@ -4,18 +4,22 @@ The model moves between a few latent states and emits a word class in each; the
 from its class by its share of the corpus.  Frequent words are classes of their own, all others
 are classed by their ending.  Baum-Welch counts are added up over all partitions, and the
 scaled forward recursion gives the exact likelihood of a whole text.
+
+Texts are split into words once and stored as numbers, in blocks that each list their distinct words.
+Counting, learning and scoring all read these blocks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.common import in_fold, limit_batches, lower_words, stored
@@ -31,13 +35,11 @@ SHARES = 30
 FULL_ROUNDS = 2
 # How much the newest share weighs against those before it.
 NEWEST = 0.8
-# Texts are handled in groups of about this many characters, or bytes of encoded classes.
-GROUP_CHARS = 1 << 22
+# Sequences are handled in groups of about this many tokens, or bytes of encoded classes.
+GROUP_TOKENS = 1 << 20
 GROUP_BYTES = 1 << 21
-# Documents are joined with their words' counts in blocks of about this much text.
-BLOCK_BYTES = 16 << 20
-# Distinct words that a task keeps in memory before it passes them on or starts again.
-HELD_WORDS = 1 << 18
+# Texts are numbered in blocks of about this many characters.
+BLOCK_CHARS = 16 << 20
 END = b"\n"
 
 
@@ -49,16 +51,52 @@ def ending(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word[-3:]) % ENDINGS
 
 
-def index_tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Distinct tokens, the number of each token in order, and tokens per text; every text ends with ``END``."""
-    seen = WordNumbers({END: 0})
-    numbers, lengths = [], []
-    for text in texts:
-        words = lower_words(text)
-        numbers += map(seen.__getitem__, words)
-        numbers.append(0)
-        lengths.append(len(words) + 1)
-    return list(seen), np.array(numbers, np.int64), np.array(lengths, np.int64)
+def split_texts(docs: DataFrame) -> DataFrame:
+    """Blocks of texts as numbered words, stored.
+
+    ``docs`` has a ``key``, a ``text``, and whether the text is to be ``scored`` and ``learned``.  A block has
+    its texts' keys and ``lengths`` in tokens, the ``numbers`` of all tokens in order, and the id and ending
+    of each distinct word.  Every text ends with ``END``.  ``shares`` deals the learned texts of each task
+    evenly into ``SHARES`` parts; it is -1 for all others.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, made, learned = TaskContext.get().partitionId() << 32, 0, 0
+        held: list[tuple] = []
+        seen, size = WordNumbers({END: 0}), 0
+
+        def block() -> pd.DataFrame:
+            keys, scored, shares, lengths, numbers = map(np.concatenate, zip(*held, strict=True))
+            ids, endings = np.array(list(map(word_id, seen)), np.int64), np.array(list(map(ending, seen)), np.int32)
+            arrays = {"scored": scored, "shares": shares, "lengths": lengths, "numbers": numbers, "words": ids, "endings": endings}
+            return pd.DataFrame({"block": [first + made], "keys": [keys], **{name: [a.tobytes()] for name, a in arrays.items()}})
+
+        for batch in batches:
+            for rows in np.array_split(np.arange(len(batch)), max(1, int(batch["text"].str.len().sum()) // BLOCK_CHARS)):
+                part = batch.iloc[rows]
+                if part.empty:
+                    continue
+                numbers, lengths = [], []
+                for text in part["text"]:
+                    words = lower_words(text)
+                    numbers += map(seen.__getitem__, words)
+                    numbers.append(0)
+                    lengths.append(len(words) + 1)
+                    size += len(text or "")
+                learns = part["learned"].to_numpy(bool)
+                shares = np.where(learns, (learned + np.cumsum(learns) - 1) % SHARES, -1).astype(np.int32)
+                learned += int(learns.sum())
+                held.append((part["key"].to_numpy(), part["scored"].to_numpy(bool), shares, np.array(lengths, np.int32), np.array(numbers, np.int32)))
+                if size >= BLOCK_CHARS:
+                    yield block()
+                    held, made = [], made + 1
+                    seen, size = WordNumbers({END: 0}), 0
+        if held:
+            yield block()
+
+    kind = docs.schema["key"].dataType.simpleString()
+    schema = f"block long, keys array<{kind}>, scored binary, shares binary, lengths binary, numbers binary, words binary, endings binary"
+    return stored(docs.select("key", "text", "scored", "learned").mapInPandas(split, schema), "markov-texts")
 
 
 @dataclass
@@ -70,28 +108,12 @@ class HiddenMarkovModel:
     move: np.ndarray
     emit: np.ndarray
 
-    def class_of(self, word: bytes, number: int) -> int:
-        """Class of a word, given with its id."""
-        own = self.own.get(number)
-        return len(self.own) + ending(word) if own is None else own
-
-
-class WordClasses(dict[bytes, int]):
-    """Class of each word under a model; a word is looked up in the model once."""
-
-    def __init__(self, model: HiddenMarkovModel) -> None:
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = found = self.model.class_of(word, word_id(word))
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """Class of each token in order as 16-bit numbers; every text ends with ``END``."""
-        if len(self) > HELD_WORDS:
-            self.clear()
-        return np.array([*map(self.__getitem__, lower_words(text)), self[END]], np.uint16).tobytes()
+    def classes_of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Class of each word, given by id and ending."""
+        ids = np.array(sorted(self.own), np.int64)
+        numbers = np.array([self.own[i] for i in ids.tolist()], np.int64)
+        place = np.searchsorted(ids, words).clip(max=len(ids) - 1)
+        return np.where(ids[place] == words, numbers[place], len(self.own) + endings)
 
 
 def new_model(own: dict[int, int]) -> HiddenMarkovModel:
@@ -151,40 +173,46 @@ class Sequences:
         return seen[: self.active[0]].sum(0), moves * model.move, emits
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` (an id), its ``ending`` and how often it occurs in all texts, ends of texts included."""
+def block_words(blocks: DataFrame) -> DataFrame:
+    """Each distinct ``word`` (an id) of each block with its ``place`` there, its ``ending`` and how often learned texts have it."""
 
-    def table(total: Counter[bytes]) -> pd.DataFrame:
-        return pd.DataFrame({"word": map(word_id, total), "ending": map(ending, total), "n": total.values()})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter[bytes] = Counter()
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for value in batch[text]:
-                total.update(lower_words(value))
-            total[END] += len(batch)
-            if len(total) > HELD_WORDS:
-                yield table(total)
-                total = Counter()
-        yield table(total)
-
-    counted = docs.select(text).mapInPandas(count, "word long, ending int, n long")
-    return counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+            for row in batch.itertuples():
+                ids, endings = np.frombuffer(row.words, np.int64), np.frombuffer(row.endings, np.int32)
+                learned = np.repeat(np.frombuffer(row.shares, np.int32) >= 0, np.frombuffer(row.lengths, np.int32))
+                n = np.bincount(np.frombuffer(row.numbers, np.int32)[learned], minlength=len(ids))
+                yield pd.DataFrame({"block": row.block, "place": np.arange(len(ids), dtype=np.int32), "word": ids, "ending": endings, "n": n})
 
+    return blocks.select("block", "shares", "lengths", "numbers", "words", "endings").mapInPandas(words, "block long, place int, word long, ending int, n long")
 
-def class_sequences(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -> DataFrame:
-    """``classes`` of the tokens of each text, stored so that the rounds need not split the texts again.
 
-    ``share`` deals the texts of every task evenly into ``SHARES`` parts.
-    """
+def learned_sequences(blocks: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """``classes`` of the tokens of each learned text as 16-bit numbers, with its ``share``; stored, as every round reads them."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, before = WordClasses(model), 0
         for batch in batches:
-            yield pd.DataFrame({"share": (before + np.arange(len(batch))) % SHARES, "classes": map(classes.encode, batch[text])})
-            before += len(batch)
+            for row in batch.itertuples():
+                classes = model.classes_of(np.frombuffer(row.words, np.int64), np.frombuffer(row.endings, np.int32)).astype(np.uint16)
+                encoded = classes[np.frombuffer(row.numbers, np.int32)].tobytes()
+                shares, ends = np.frombuffer(row.shares, np.int32), 2 * np.cumsum(np.frombuffer(row.lengths, np.int32), dtype=np.int64)
+                begins = np.concatenate([[0], ends[:-1]])
+                learned = shares >= 0
+                texts = [encoded[begin:end] for begin, end in zip(begins[learned].tolist(), ends[learned].tolist(), strict=True)]
+                yield pd.DataFrame({"share": shares[learned], "classes": texts})
+
+    sequences = blocks.select("shares", "lengths", "numbers", "words", "endings").mapInPandas(encode, "share int, classes binary")
+    # In this order a reader of one share can skip most of each file.
+    return stored(sequences.sortWithinPartitions("share"), "markov-classes")
 
-    return stored(docs.select(text).mapInPandas(encode, "share int, classes binary"), "markov-classes")
+
+def class_sequences(docs: DataFrame, model: HiddenMarkovModel, text: str = "text") -> DataFrame:
+    """The sequences of all texts of ``docs``, from which a model can be learned."""
+    return learned_sequences(split_texts(_marked(docs, F.lit(0), text, scored=F.lit(False), learned=F.lit(True))), model)
+
+
+def _marked(docs: DataFrame, key: Column, text: str, *, scored: Column, learned: Column) -> DataFrame:
+    return docs.select(key.alias("key"), F.col(text).alias("text"), scored.alias("scored"), learned.alias("learned"))
 
 
 def expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
@@ -236,16 +264,28 @@ def learn(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame | Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of every text under a model learned from ``training``.
 
+    ``training`` is a table of texts, or a condition that tells which rows of ``docs`` to learn from; these
+    are then split into words only once.
+
     Returns ``key``, ``n_tokens`` (words and the end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (add-one unigram) and ``score`` (the hidden Markov model).
     Null and empty texts consist of their end alone; repeated rows are scored alike; without
     training rows every token is unknown.  Other columns of ``docs`` are not returned.
     """
     limit_batches(docs.sparkSession)
-    counts = stored(word_counts(training, text), "word-counts")
+    yes, no = F.lit(True), F.lit(False)
+    if isinstance(training, Column):
+        texts = _marked(docs, F.col(key), text, scored=yes, learned=F.coalesce(training, no))
+    else:
+        no_key = F.lit(None).cast(docs.schema[key].dataType)
+        texts = _marked(docs, F.col(key), text, scored=yes, learned=no).unionAll(_marked(training, no_key, text, scored=no, learned=yes))
+    blocks = split_texts(texts)
+    words = block_words(blocks)
+    counted = words.where("n > 0").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    counts = stored(counted, "word-counts")
     n_train, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = word_id(END)
     frequent = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
@@ -257,48 +297,40 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
 
     model = new_model(own)
     if n_train:
-        model = learn(class_sequences(training, model, text), model)
+        model = learn(learned_sequences(blocks, model), model)
 
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    blocks = int(size // BLOCK_BYTES + 1)
-    placed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int").alias("block"))
-    placed = placed.repartition(blocks, "block")
+    known = words.select("block", "place", "word").join(counts.select("word", "n"), "word").select("block", "place", "n")
 
-    def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        listed: dict[int, set[bytes]] = {}
-        for batch in batches:
-            for block, texts in batch.groupby("block")["text"]:
-                words = {END, *(w for t in texts for w in lower_words(t))} - listed.setdefault(block, set())
-                listed[block] |= words
-                yield pd.DataFrame({"block": block, "word": map(word_id, words)})
-
-    # Both readers take the same columns, so the texts are shuffled once.
-    words = placed.mapInPandas(list_words, "block int, word long")
-    known = words.join(counts.select("word", "n"), "word")
-
-    def score(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        count_of = dict(zip(known["word"], known["n"], strict=True))
-        results = []
-        for group in groups_by_size(list(docs["text"]), GROUP_CHARS):
-            words, numbers, lengths = index_tokens(group)
-            ids = list(map(word_id, words))
-            times = np.array([count_of.get(i, 0) for i in ids], float)
-            classes = np.array(list(map(model.class_of, words, ids)), np.int64)
+    def score(blocks: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        results = [pd.DataFrame({"key": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []})]
+        for row in blocks.itertuples():
+            ids, lengths = np.frombuffer(row.words, np.int64), np.frombuffer(row.lengths, np.int32).astype(np.int64)
+            times = np.zeros(len(ids))
+            times[known["place"]] = known["n"]
+            classes = model.classes_of(ids, np.frombuffer(row.endings, np.int32))
             in_class = np.where(classes < len(own), 0.0, np.log10((times + 1) / class_size[classes]))
-            cuts = np.cumsum(lengths) - lengths
-            totals = [np.add.reduceat(values[numbers], cuts) for values in ((times > 0).astype(int), np.log10(times + 1), in_class)]
-            states = Sequences(classes[numbers], lengths).log_likelihood(model) / np.log(10)
-            base = totals[1] - lengths * np.log10(n_train + distinct + 1)
-            results.append(pd.DataFrame({"n_tokens": lengths, "n_known": totals[0], "base_score": base, "score": states + totals[2]}))
-        return pd.concat(results, ignore_index=True).assign(key=docs["key"].array)
+            values = (times > 0).astype(int), np.log10(times + 1), in_class
+            scored, numbers = np.frombuffer(row.scored, bool), np.frombuffer(row.numbers, np.int32)
+            numbers, lengths, keys = numbers[np.repeat(scored, lengths)], lengths[scored], np.asarray(row.keys)[scored]
+            ends = np.cumsum(lengths)
+            # Texts that begin in the same stretch of tokens form a group.
+            firsts = np.flatnonzero(np.diff((ends - lengths) // GROUP_TOKENS, prepend=-1))
+            for first, last in pairwise([*firsts, len(lengths)]):
+                n, tokens = lengths[first:last], numbers[ends[first] - lengths[first] : ends[last - 1]]
+                totals = [np.add.reduceat(v[tokens], np.cumsum(n) - n) for v in values]
+                states = Sequences(classes[tokens], n).log_likelihood(model) / np.log(10)
+                base = totals[1] - n * np.log10(n_train + distinct + 1)
+                results.append(pd.DataFrame({"key": keys[first:last], "n_tokens": n, "n_known": totals[0], "base_score": base, "score": states + totals[2]}))
+        return pd.concat(results[1:] or results, ignore_index=True)
 
     schema = f"key {docs.schema[key].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
-    scored = placed.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
+    dealt = blocks.select("block", "keys", "scored", "lengths", "numbers", "words", "endings").repartition(max(1, blocks.count()), "block")
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(score, schema)
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from all but the held-out seventh."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_texts(docs, docs.where(~in_fold("doc_id", 7, 2)))
+    scored = score_texts(docs, ~in_fold("doc_id", 7, 2))
     return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
